@@ -24,7 +24,7 @@ def _col(c) -> Column:
 def _try_date(y: Column, m: Column, d: Column) -> Column:
     text = F.concat_ws("-", y.cast("string"), F.lpad(m.cast("string"), 2, "0"),
                        F.lpad(d.cast("string"), 2, "0"))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def week_header(c) -> Column:
