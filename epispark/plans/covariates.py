@@ -132,20 +132,27 @@ def search_chunk_plan(spark: SparkSession, tables_dir: str, start=_dt.date(2013,
                                   F.date_format("chunk_end", "yyyy-MM-dd")))
 
 
+def _cases(spark: SparkSession, tables_dir: str, cases: DataFrame | None) -> DataFrame:
+    """The national case rows: given by the caller (already selected) or read."""
+    return cases if cases is not None else national(spark, tables_dir)
+
+
 def weather_asof_match(spark: SparkSession, tables_dir: str,
-                       tolerance_days: int = WEATHER_TOLERANCE_DAYS) -> DataFrame:
+                       tolerance_days: int = WEATHER_TOLERANCE_DAYS,
+                       cases: DataFrame | None = None) -> DataFrame:
     """Each national row with the nearest national weekly weather within the tolerance."""
-    left = national(spark, tables_dir).select("disease", "year", "week", "end_date", "value")
+    left = _cases(spark, tables_dir, cases).select("disease", "year", "week", "end_date", "value")
     right = weather_national_mean(spark, tables_dir).withColumnRenamed("date", "weather_date")
     return asof_nearest(left, right, "end_date", "weather_date", tolerance_days,
                         right_columns=["avg_temp", "avg_precip"])
 
 
 def search_asof_match(spark: SparkSession, tables_dir: str,
-                      tolerance_days: int = SEARCH_TOLERANCE_DAYS) -> DataFrame:
+                      tolerance_days: int = SEARCH_TOLERANCE_DAYS,
+                      cases: DataFrame | None = None) -> DataFrame:
     """Each national row and keyword with the nearest national search interest."""
     keywords = F.explode(F.array(*[F.lit(k) for k in SEARCH_KEYWORDS.values()])).alias("keyword")
-    left = national(spark, tables_dir).select("disease", keywords, "year", "week",
+    left = _cases(spark, tables_dir, cases).select("disease", keywords, "year", "week",
                                               "end_date", "value")
     right = search_national_mean(spark, tables_dir).withColumnRenamed("date", "search_date")
     return asof_nearest(left, right, "end_date", "search_date", tolerance_days,
@@ -153,9 +160,10 @@ def search_asof_match(spark: SparkSession, tables_dir: str,
 
 
 def weather_correlation(spark: SparkSession, tables_dir: str,
-                        min_rows: int = MIN_CORRELATION_ROWS) -> DataFrame:
+                        min_rows: int = MIN_CORRELATION_ROWS,
+                        cases: DataFrame | None = None) -> DataFrame:
     """Pearson r of national cases with temperature and precipitation, and its class."""
-    matched = weather_asof_match(spark, tables_dir).where(F.col("avg_temp").isNotNull())
+    matched = weather_asof_match(spark, tables_dir, cases=cases).where(F.col("avg_temp").isNotNull())
     stats = matched.groupBy("disease").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         pearson(F.col("value").cast("double"), "avg_temp").alias("r_temp"),
@@ -167,9 +175,10 @@ def weather_correlation(spark: SparkSession, tables_dir: str,
 
 
 def search_correlation(spark: SparkSession, tables_dir: str,
-                       min_rows: int = MIN_CORRELATION_ROWS) -> DataFrame:
+                       min_rows: int = MIN_CORRELATION_ROWS,
+                       cases: DataFrame | None = None) -> DataFrame:
     """Pearson r of national cases with national search interest per keyword."""
-    matched = search_asof_match(spark, tables_dir).where(F.col("hits").isNotNull())
+    matched = search_asof_match(spark, tables_dir, cases=cases).where(F.col("hits").isNotNull())
     stats = matched.groupBy("disease", "keyword").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         pearson(F.col("value").cast("double"), "hits").alias("r"))
@@ -177,9 +186,10 @@ def search_correlation(spark: SparkSession, tables_dir: str,
         "disease", "keyword", "n", "r", correlation_class("r").alias("class"))
 
 
-def scatter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scatter_points(spark: SparkSession, tables_dir: str,
+                   cases: DataFrame | None = None) -> DataFrame:
     """Case-versus-weather points of matched national weeks, x rounded to 1 decimal."""
-    matched = weather_asof_match(spark, tables_dir).where(F.col("avg_temp").isNotNull())
+    matched = weather_asof_match(spark, tables_dir, cases=cases).where(F.col("avg_temp").isNotNull())
     point = F.explode(F.array(
         F.struct(F.lit("temperature").alias("measure"), F.col("avg_temp").alias("x")),
         F.struct(F.lit("precipitation").alias("measure"), F.col("avg_precip").alias("x"))))
