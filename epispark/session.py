@@ -69,3 +69,31 @@ def output_location(spark: SparkSession, job: str, output_dir: str | None = None
 def fresh_location(spark: SparkSession, job: str) -> str:
     """A new, unique folder in the shared location, for one run of a job."""
     return f"{checkpoint_dir(spark)}/epispark/{job}/run-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Jobs with a ``mapInPandas`` step run package functions in executor
+    processes.  When the package is not installed there, it is zipped once
+    per application and added with ``addPyFile`` (as ``--py-files`` would),
+    so Spark distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import os
+    import shutil
+    import tempfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="epispark-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "epispark"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -15,6 +15,8 @@ import zipfile
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from epispark.session import ship_package
+
 LISTING_SCHEMA = "path string, member string, size bigint, ok boolean"
 MEMBER_SCHEMA = "path string, member string, content binary, ok boolean, error string"
 
@@ -49,6 +51,7 @@ def _list_members(batches):
 
 def list_members(archives: DataFrame) -> DataFrame:
     """One row per member of each readable archive; one ``ok=false`` row per bad archive."""
+    ship_package(archives.sparkSession)
     return archives.select("path", "content").mapInPandas(_list_members, LISTING_SCHEMA)
 
 
@@ -88,4 +91,5 @@ def extract_members(archives: DataFrame, suffix: str = ".csv") -> DataFrame:
     ``ok`` is false with error 'archive' for an archive that cannot be opened
     (one row, member null) and 'member' for a member that cannot be read.
     """
+    ship_package(archives.sparkSession)
     return archives.select("path", "content").mapInPandas(_extractor(suffix), MEMBER_SCHEMA)
