@@ -35,13 +35,12 @@ def quality_figures(tidy: DataFrame) -> DataFrame:
     """All grouped figures of the validation report in one aggregation.
 
     One row per prefecture, disease, metric, (year, week) and one overall row,
-    told apart by ``section``.  The exact median is computed only for the
-    overall row, so per-group aggregation buffers stay small.
+    told apart by ``section``.  Only hash-aggregatable functions are used so
+    partial aggregation runs map-side in fixed-size buffers; the exact median
+    is a separate aggregation (see ``median_line``).
     """
     keys = ["prefecture", "disease", "metric", "year", "week"]
     gid = F.grouping_id(*keys)
-    # grouping_id sets bit (n-1-i) for each key i that is *not* grouped.
-    overall = (1 << len(keys)) - 1
     value = F.col("value")
     sets = [[F.col(k) for k in cols] for cols in _SETS.values()]
     figures = tidy.groupingSets(sets, *keys).agg(
@@ -51,12 +50,12 @@ def quality_figures(tidy: DataFrame) -> DataFrame:
         F.avg(value.cast("double")).alias("mean"),
         F.max(value).cast("bigint").alias("max"),
         F.min(value).cast("bigint").alias("min"),
-        F.percentile(F.when(gid == overall, value), F.lit(0.5)).alias("median"),
         F.count_if(value == 0).cast("bigint").alias("n_zero"),
         F.count_if(value.isNull()).cast("bigint").alias("n_null"),
         F.min("start_date").alias("first_start"),
         F.max("end_date").alias("last_end"))
     section = F.lit(None).cast("string")
+    # grouping_id sets bit (n-1-i) for each key i that is *not* grouped.
     for name, cols in _SETS.items():
         bits = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in cols)
         section = F.when(F.col("_gid") == bits, F.lit(name)).otherwise(section)
@@ -86,11 +85,11 @@ def quality_report(spark: SparkSession, tables_dir: str,
     (rows, mean and maximum per bulletin week).  ``warning`` is null on
     ordinary lines.
     """
-    figures = quality_figures(tables.case_reports(spark, tables_dir))
-    figures = figures.persist()
+    tidy = tables.case_reports(spark, tables_dir)
+    figures = quality_figures(tidy).persist()
     try:
         figures.count()
-        lines = [_overview_lines(figures), _weekly_lines(figures)]
+        lines = [_overview_lines(figures), _weekly_lines(figures), median_line(tidy)]
         for dim in ("prefecture", "disease", "metric"):
             lines.append(_label_lines(figures, dim))
             lines.append(_count_line(figures, dim))
@@ -116,13 +115,24 @@ def _overview_lines(figures: DataFrame) -> DataFrame:
         F.struct(*_line("values", "min", n=F.col("min"))),
         F.struct(*_line("values", "max", n=F.col("max"))),
         F.struct(*_line("values", "mean", mean=F.col("mean"))),
-        F.struct(*_line("values", "median", mean=F.col("median"))),
         F.struct(*_line("values", "zero_count", n=F.col("n_zero"))),
         F.struct(*_line("values", "null_count", n=F.col("n_null"))),
     ))
     return o.select(items.alias("l")).select("l.*")
 
 
+def median_line(tidy: DataFrame) -> DataFrame:
+    """Exact (interpolated) median of ``value``.
+
+    Values are first counted per distinct value (a hash aggregation with a
+    map-side combine), and the median is taken over that weighted histogram,
+    so the exact percentile never buffers every row of the table.
+    """
+    histogram = tidy.groupBy("value").agg(F.count(F.lit(1)).alias("_n"))
+    return histogram.agg(F.percentile("value", F.lit(0.5), F.col("_n")).alias("_m")).select(
+        *_line("values", "median", mean=F.col("_m")))
+
+
 def _weekly_lines(figures: DataFrame) -> DataFrame:
     w = figures.where(F.col("section") == "weekly")
     label = F.format_string("%d-%02d", F.col("year"), F.col("week"))

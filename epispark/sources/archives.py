@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from epispark.session import ship_package
+from epispark.sources.bulletins import spread
 
 LISTING_SCHEMA = "path string, member string, size bigint, ok boolean"
 MEMBER_SCHEMA = "path string, member string, content binary, ok boolean, error string"
@@ -52,7 +53,7 @@ def _list_members(batches):
 def list_members(archives: DataFrame) -> DataFrame:
     """One row per member of each readable archive; one ``ok=false`` row per bad archive."""
     ship_package(archives.sparkSession)
-    return archives.select("path", "content").mapInPandas(_list_members, LISTING_SCHEMA)
+    return spread(archives.select("path", "content")).mapInPandas(_list_members, LISTING_SCHEMA)
 
 
 def _extractor(suffix: str):
@@ -92,4 +93,4 @@ def extract_members(archives: DataFrame, suffix: str = ".csv") -> DataFrame:
     (one row, member null) and 'member' for a member that cannot be read.
     """
     ship_package(archives.sparkSession)
-    return archives.select("path", "content").mapInPandas(_extractor(suffix), MEMBER_SCHEMA)
+    return spread(archives.select("path", "content")).mapInPandas(_extractor(suffix), MEMBER_SCHEMA)
