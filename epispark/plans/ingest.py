@@ -197,3 +197,52 @@ def link_extract(spark: SparkSession, tables_dir: str, suffix: str = ".csv") ->
              .when(href.startswith("../"), F.concat(parent, F.substring(href, 4, 1 << 30)))
              .otherwise(href))
     return links.select("url", F.col("pos").cast("int").alias("pos"), link.alias("link"))
+
+
+# Reference SQL (DuckDB dialect) stating what the log, calendar and link jobs return.
+
+MISSING_BULLETINS_SQL = r"""
+WITH p AS (SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder FROM bulletin_files),
+f AS (SELECT DISTINCT folder FROM p),
+y AS (SELECT folder, CAST(t.y AS INTEGER) AS year FROM f CROSS JOIN range(2013, 2026) AS t(y)),
+e AS (SELECT folder, year, CAST(unnest(generate_series(1,
+             CAST(weekofyear(make_date(year, 12, 28)) AS BIGINT))) AS INTEGER) AS week FROM y),
+l AS (SELECT DISTINCT folder,
+             CAST(regexp_extract(path, '/([0-9]{4})_([0-9]{2})\.csv$', 1) AS INTEGER) AS year,
+             CAST(regexp_extract(path, '/([0-9]{4})_([0-9]{2})\.csv$', 2) AS INTEGER) AS week
+      FROM p WHERE regexp_matches(path, '/[0-9]{4}_[0-9]{2}\.csv$'))
+SELECT folder, year, week FROM e
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.folder = e.folder AND l.year = e.year
+                  AND l.week = e.week)
+"""
+
+INGEST_STATUS_AUDIT_SQL = """
+WITH r AS (SELECT source, year, week, status,
+                  row_number() OVER (PARTITION BY source, year, week ORDER BY logged_at DESC,
+                      CASE status WHEN 'error' THEN 3 WHEN 'exists' THEN 2
+                                  WHEN 'success' THEN 1 ELSE 0 END DESC) AS rn
+           FROM ingest_log)
+SELECT source, status, CAST(count(*) AS BIGINT) AS n_weeks FROM r WHERE rn = 1
+GROUP BY source, status
+"""
+
+INGEST_FAILURES_SQL = """
+SELECT source, CAST(year AS INTEGER) AS year, CAST(week AS INTEGER) AS week,
+       CAST(logged_at AS TIMESTAMP) AS logged_at, info
+FROM ingest_log WHERE status = 'error'
+"""
+
+LINK_EXTRACT_SQL = r"""
+WITH a AS (SELECT url, regexp_extract_all(html,
+               '(?i)<a\s[^>]*?\bhref\s*=\s*("[^"]*"|''[^'']*'')', 1) AS q FROM index_pages),
+h AS (SELECT url, list_filter(list_transform(q, lambda x: x[2:-2]),
+                              lambda x: ends_with(x, '.csv')) AS hs
+      FROM a),
+e AS (SELECT url, unnest(hs) AS href, unnest(generate_series(0, len(hs) - 1)) AS pos
+      FROM h WHERE len(hs) > 0)
+SELECT url, CAST(pos AS INTEGER) AS pos,
+       CASE WHEN starts_with(href, './') THEN regexp_replace(url, '[^/]*$', '') || href[3:]
+            WHEN starts_with(href, '../') THEN regexp_replace(url, '[^/]*/[^/]*$', '') || href[4:]
+            ELSE href END AS link
+FROM e
+"""

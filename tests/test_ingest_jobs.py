@@ -15,6 +15,7 @@ import pytest
 from epispark.plans import ingest
 from epispark.streaming import incremental
 from tests import ingest_brute as brute
+from tests.oracle import assert_same, duck
 
 
 def rows(df, columns=None):
@@ -255,3 +256,13 @@ def test_incremental_ingest_takes_first_landings_once(spark, root, tmp_path):
     assert rows(incremental.ingested(spark, out)) == Counter(want)
     assert rows(incremental.quarantined(spark, out)) == Counter(
         brute.convert(brute.current(files, keep="first"))[1])
+
+
+@pytest.mark.parametrize("job,sql", [
+    (ingest.missing_bulletins, ingest.MISSING_BULLETINS_SQL),
+    (ingest.ingest_status_audit, ingest.INGEST_STATUS_AUDIT_SQL),
+    (ingest.ingest_failures, ingest.INGEST_FAILURES_SQL),
+    (ingest.link_extract, ingest.LINK_EXTRACT_SQL),
+], ids=lambda v: getattr(v, "__name__", "sql"))
+def test_matches_reference_sql(spark, tables_dir, job, sql):
+    assert_same(job(spark, tables_dir), duck(tables_dir), sql)
