@@ -65,9 +65,16 @@ def normalize_value(c) -> Column:
 
     Full-width digits are accepted, as are underscores between digits (as
     Python's ``int`` does); dashes, blanks, decimals such as ``1.5`` and
-    grouped numbers such as ``1,234`` all give 0.
+    grouped numbers such as ``1,234`` all give 0.  Plain ASCII integers, empty
+    cells and lone dashes -- nearly every cell -- take a fast path without
+    the Unicode trimming.
     """
-    text = to_ascii_digits(strip_unicode_space(_col(c)))
+    c = _col(c)
+    text = to_ascii_digits(strip_unicode_space(c))
     is_int = text.rlike(r"^[+-]?[0-9]+(_[0-9]+)*$")
     digits = F.regexp_replace(text, "_", "")
-    return F.coalesce(F.when(is_int, digits.try_cast("bigint")), F.lit(0).cast("bigint"))
+    slow = F.coalesce(F.when(is_int, digits.try_cast("bigint")), F.lit(0).cast("bigint"))
+    zero = F.lit(0).cast("bigint")
+    return (F.when(c.isNull() | c.isin("", "-"), zero)
+             .when(c.rlike(r"^[+-]?[0-9]+$"), F.coalesce(c.try_cast("bigint"), zero))
+             .otherwise(slow))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epispark import tables
+from epispark.functions.display import fixed2, grouped
 from epispark.functions.labels import KNOWN_METRICS, NATIONWIDE, REPORTED, UNKNOWN
 from epispark.operators import regional, seasonal
 from epispark.operators.panels import rank_by_order
@@ -20,7 +21,8 @@ from epispark.plans import covariates
 from epispark.plans.trends import NATIONAL_COLUMNS
 from epispark.session import output_location
 
-REPORT_COLUMNS = ("section", "item", "label", "n", "total", "mean", "max", "text", "warning")
+REPORT_COLUMNS = ("section", "item", "label", "n", "total", "mean", "max", "text", "warning",
+                  "display")
 
 _SETS = {  # grouping-set id -> what it groups
     "prefecture": ["prefecture"],
@@ -83,7 +85,8 @@ def quality_report(spark: SparkSession, tables_dir: str,
     unknown label occurs or the metric set differs from the expected pair),
     ``values`` (min, max, mean, median, zero and null counts) and ``weekly``
     (rows, mean and maximum per bulletin week).  ``warning`` is null on
-    ordinary lines.
+    ordinary lines; ``display`` joins the line's figures as report text
+    (grouped integers, two-decimal means).
     """
     tidy = tables.case_reports(spark, tables_dir)
     figures = quality_figures(tidy).persist()
@@ -98,6 +101,8 @@ def quality_report(spark: SparkSession, tables_dir: str,
         report = lines[0]
         for part in lines[1:]:
             report = report.unionByName(part)
+        report = report.withColumn("display", F.concat_ws(
+            " | ", grouped("n"), grouped("total"), fixed2("mean"), grouped("max"), F.col("text")))
         out = output_location(spark, "quality_report")
         report.write.mode("overwrite").parquet(out)
     finally:
