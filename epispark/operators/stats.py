@@ -1,4 +1,4 @@
-"""Correlation aggregates."""
+"""Correlation and order-independent mean/sum aggregates."""
 
 from __future__ import annotations
 
@@ -17,3 +17,22 @@ def pearson(y, x) -> Column:
     sxy = F.regr_sxy(y, x)
     denom = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
     return F.when(denom > 0, F.try_divide(sxy, denom))
+
+
+# Measurement values are summed as decimals with this many fractional digits:
+# decimal addition is exact, so a mean or total does not depend on the order
+# in which partitions and rows are combined.
+EXACT_SCALE = 10
+EXACT_TYPE = f"decimal(30,{EXACT_SCALE})"
+
+
+def exact_avg(c) -> Column:
+    """Mean of non-null values, summed exactly, returned as a double."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.avg(c.cast(EXACT_TYPE)).cast("double")
+
+
+def exact_sum(c) -> Column:
+    """Sum of non-null values, added exactly, returned as a double (null when none)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c.cast(EXACT_TYPE)).cast("double")

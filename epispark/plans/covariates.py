@@ -13,7 +13,7 @@ from epispark.functions.calendar import correlation_class
 from epispark.operators.asof import asof_nearest
 from epispark.operators.panels import prefectural_rows
 from epispark.operators.resample import weekly_from_daily
-from epispark.operators.stats import pearson
+from epispark.operators.stats import exact_avg, pearson
 from epispark.plans.trends import national
 from epispark.session import fresh_location, output_location
 from epispark.sources import payloads as payload_source
@@ -67,8 +67,8 @@ def weekly_resample(spark: SparkSession, tables_dir: str, output_dir: str | None
 def weather_national_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unweighted mean of weekly temperature and precipitation across places per week."""
     return (weekly_weather(spark, tables_dir).groupBy("date")
-            .agg(F.avg("temperature").alias("avg_temp"),
-                 F.avg("precipitation").alias("avg_precip")))
+            .agg(exact_avg("temperature").alias("avg_temp"),
+                 exact_avg("precipitation").alias("avg_precip")))
 
 
 def search_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,16 +207,20 @@ def covariate_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Cases are dated by their start Monday; search Sundays move one day later
     to meet them.  Both covariates are reduced to one row per (prefecture,
-    date) before the left joins, so a case row is never multiplied.
+    date) before the left joins, so a case row is never multiplied.  Case
+    rows are hash-partitioned once on (prefecture, date): their
+    deduplication and the weather join both reuse that partitioning.
     """
     tidy = tables.case_reports(spark, tables_dir)
-    cases = (prefectural_rows(tidy).distinct()
+    # Repeated rows are dropped after a shuffle on the join keys, so the
+    # deduplication and the join with the weather weeks share one exchange.
+    cases = (prefectural_rows(tidy).repartition("prefecture", "start_date").distinct()
              .select("disease", "prefecture", F.col("start_date").alias("date"),
                      F.col("value").cast("double").alias("reported_cases")))
     weather = (weekly_weather(spark, tables_dir).groupBy("prefecture", "date")
-               .agg(F.avg("temperature").alias("temperature"),
-                    F.avg("humidity").alias("humidity"),
-                    F.avg("precipitation").alias("precipitation")))
+               .agg(exact_avg("temperature").alias("temperature"),
+                    exact_avg("humidity").alias("humidity"),
+                    exact_avg("precipitation").alias("precipitation")))
     wide = tables.read_table(spark, tables_dir, "search_weekly")
     search = (wide.select("prefecture", F.date_add("date", 1).alias("date"),
                           *[F.col(c).cast("double").alias(f"{c}_search") for c in SEARCH_KEYWORDS])
@@ -238,7 +242,9 @@ WITH d AS (
            CASE WHEN NOT isnan(rhum) THEN rhum END AS rhum,
            CASE WHEN NOT isnan(prcp) THEN prcp END AS prcp
     FROM weather_daily),
-w AS (SELECT prefecture_code, date, avg(tavg) AS t, avg(rhum) AS h, sum(prcp) AS p
+w AS (SELECT prefecture_code, date, CAST(avg(CAST(tavg AS DECIMAL(30,10))) AS DOUBLE) AS t,
+             CAST(avg(CAST(rhum AS DECIMAL(30,10))) AS DOUBLE) AS h,
+             CAST(sum(CAST(prcp AS DECIMAL(30,10))) AS DOUBLE) AS p
       FROM d GROUP BY ALL),
 b AS (SELECT prefecture_code, min(date) AS lo, max(date) AS hi FROM w GROUP BY prefecture_code),
 s AS (SELECT prefecture_code,
@@ -251,7 +257,8 @@ LEFT JOIN places pl ON pl.prefecture_code = s.prefecture_code
 """
 
 WEATHER_NATIONAL_MEAN_SQL = f"""
-SELECT date, avg(temperature) AS avg_temp, avg(precipitation) AS avg_precip
+SELECT date, CAST(avg(CAST(temperature AS DECIMAL(30,10))) AS DOUBLE) AS avg_temp,
+       CAST(avg(CAST(precipitation AS DECIMAL(30,10))) AS DOUBLE) AS avg_precip
 FROM ({WEEKLY_WEATHER_SQL}) GROUP BY date
 """
 
@@ -387,8 +394,9 @@ SELECT disease, 'precipitation', end_date, round(avg_precip, 1), CAST(value AS B
 COVARIATE_JOIN_SQL = f"""
 WITH c AS (SELECT DISTINCT * FROM case_reports
            WHERE metric = '報告' AND prefecture NOT IN ('全国', '不明')),
-w AS (SELECT prefecture, date, avg(temperature) AS temperature, avg(humidity) AS humidity,
-             avg(precipitation) AS precipitation
+w AS (SELECT prefecture, date, CAST(avg(CAST(temperature AS DECIMAL(30,10))) AS DOUBLE) AS temperature,
+             CAST(avg(CAST(humidity AS DECIMAL(30,10))) AS DOUBLE) AS humidity,
+             CAST(avg(CAST(precipitation AS DECIMAL(30,10))) AS DOUBLE) AS precipitation
       FROM ({WEEKLY_WEATHER_SQL}) GROUP BY ALL),
 s AS (SELECT prefecture, CAST(date + INTERVAL 1 DAY AS DATE) AS date,
              avg(CAST(influenza AS DOUBLE)) AS influenza_search,
