@@ -266,3 +266,33 @@ def test_incremental_ingest_takes_first_landings_once(spark, root, tmp_path):
 ], ids=lambda v: getattr(v, "__name__", "sql"))
 def test_matches_reference_sql(spark, tables_dir, job, sql):
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_sample_bulletin_counts(spark, tmp_path):
+    # A made-up bulletin for the test, with a merged disease header, a rate
+    # column, dashes, a padded place name and an all-empty trailing row.
+    content = _odd_bulletin([
+        "定点報告,,,,",
+        "2024年01週(01月01日〜01月07日),,,,",
+        ",インフルエンザ,,感染性胃腸炎,",
+        ",報告,累積,報告,定当",
+        "総数,30,30,7,0.35",
+        "北海道,10,10,-,-",
+        " 東京都 ,20,20,7,1.40",
+        ",,,,",
+    ])
+    pdf = pd.DataFrame({"path": ["/l/b/2024_01.csv"],
+                        "modification_time": [dt.datetime(2024, 1, 9)],
+                        "length": [len(content)], "content": [content]})
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    _store(pdf, folder / "bulletin_files.parquet")
+    got = ingest.bulletin_ingest(spark, str(folder), output_dir=str(tmp_path / "out")).collect()
+    assert len(got) == 16
+    assert sum(r.value for r in got) == 134
+    assert sum(r.value == 0 for r in got) == 8
+    assert sum(r.disease == "不明" for r in got) == 8
+    assert sum(r.metric == "不明" for r in got) == 4
+    assert sum(r.prefecture == "不明" for r in got) == 4
+    assert {r.prefecture for r in got} == {"全国", "北海道", "東京都", "不明"}
+    assert {(r.start_date, r.end_date) for r in got} == {(dt.date(2024, 1, 1), dt.date(2024, 1, 7))}
