@@ -46,3 +46,20 @@ def rank_by_order(df: DataFrame, by: list[str], order: str, name: str = "pos") -
     ranks = ranks.select(*by, order,
                          (F.coalesce(F.col("_before"), F.lit(0)) + 1).cast("int").alias(name))
     return df.join(ranks, on=[*by, order], how="inner")
+
+
+ALL_KEYS = "all"
+
+
+def select_keys(df: DataFrame, key: str, wanted=None) -> DataFrame:
+    """Rows whose ``key`` is in ``wanted``; ``None`` or a list holding 'all' keeps every row.
+
+    The wanted list is supplied by the caller (a handful of codes), so it is
+    matched as a literal ``IN`` predicate, which Parquet scans push down.
+    """
+    if wanted is None:
+        return df
+    wanted = [str(w) for w in wanted]
+    if ALL_KEYS in wanted:
+        return df
+    return df.where(F.col(key).isin(*wanted))

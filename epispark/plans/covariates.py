@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from epispark import tables
 from epispark.functions.calendar import correlation_class
 from epispark.operators.asof import asof_nearest
-from epispark.operators.panels import prefectural_rows
+from epispark.operators.panels import prefectural_rows, select_keys
 from epispark.operators.resample import weekly_from_daily
 from epispark.operators.stats import exact_avg, pearson
 from epispark.plans.trends import national
@@ -38,9 +38,13 @@ def place_name(codes: DataFrame, places: DataFrame, code: str = "prefecture_code
     return joined.withColumn("prefecture", F.coalesce("_name", F.lit(COUNTRY_GEO))).drop("_code", "_name")
 
 
-def weekly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily weather per code -> Monday-labelled weeks with the place name."""
-    daily = tables.read_table(spark, tables_dir, "weather_daily")
+def weekly_weather(spark: SparkSession, tables_dir: str, codes=None) -> DataFrame:
+    """Daily weather per code -> Monday-labelled weeks with the place name.
+
+    ``codes`` restricts the places (``None`` or 'all' keeps every place).
+    """
+    daily = select_keys(tables.read_table(spark, tables_dir, "weather_daily"),
+                        "prefecture_code", codes)
     weekly = weekly_from_daily(daily, "prefecture_code", "time",
                                means={"temperature": "tavg", "humidity": "rhum"},
                                sums={"precipitation": "prcp"})
@@ -49,7 +53,8 @@ def weekly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "prefecture_code", "prefecture")
 
 
-def weekly_resample(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def weekly_resample(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                    codes=None) -> DataFrame:
     """Weekly weather, stored as one headed CSV per prefecture code.
 
     Codes already present in the output folder are skipped and codes without
@@ -57,7 +62,7 @@ def weekly_resample(spark: SparkSession, tables_dir: str, output_dir: str | None
     folder in the shared location.  Returns a reader over the stored files.
     """
     out = output_dir or fresh_location(spark, "weekly_weather")
-    write_keyed_csv(spark, weekly_weather(spark, tables_dir), "prefecture_code", out,
+    write_keyed_csv(spark, weekly_weather(spark, tables_dir, codes), "prefecture_code", out,
                     WEEKLY_WEATHER_SCHEMA)
     return (spark.read.schema(WEEKLY_WEATHER_SCHEMA).option("header", True).csv(out)
             .select("date", "temperature", "humidity", "precipitation",

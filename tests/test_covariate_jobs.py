@@ -29,3 +29,17 @@ CASES = [
 def test_matches_reference_sql(spark, root, job, sql, json_cols, folder):
     tables_dir = f"{root}/{folder}"
     assert_same(job(spark, tables_dir), duck(tables_dir), sql, json_cols)
+
+
+def test_weekly_resample_for_chosen_places_appends_only_new_codes(spark, root, tmp_path):
+    tables_dir = f"{root}/sf0.01"
+    out = str(tmp_path / "weekly")
+    first = cv.weekly_resample(spark, tables_dir, output_dir=out, codes=["01", "02"])
+    assert {r.prefecture_code for r in first.select("prefecture_code").distinct().collect()} \
+        == {"01", "02"}
+    n_first = first.count()
+    # A second run for all places adds the missing codes and leaves 01 and 02 alone.
+    both = cv.weekly_resample(spark, tables_dir, output_dir=out, codes=["all"])
+    full = cv.weekly_weather(spark, tables_dir)
+    assert both.count() == full.count()
+    assert both.where("prefecture_code IN ('01', '02')").count() == n_first
