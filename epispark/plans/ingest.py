@@ -87,6 +87,43 @@ def bulletin_ingest(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{out}/tidy").select(*TIDY_OUTPUT)
 
 
+def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells that differ between a bulletin's first landing and its latest revision.
+
+    Only paths landed more than once take part.  Both versions are converted as
+    in ``bulletin_ingest`` and matched cell by cell on (path, data row, column);
+    a cell whose place, disease, metric or value differs, or that exists in one
+    version only (for example because that version was rejected), gives a row
+    with both sides.  The list of revised (path, time) pairs is short and is
+    broadcast only under a counted bound, so file contents are not shuffled to
+    pick the two versions.
+    """
+    files = _bulletin_files(spark, tables_dir)
+    spans = (files.groupBy("path")
+             .agg(F.min("modification_time").alias("_first"),
+                  F.max("modification_time").alias("_latest"))
+             .where(F.col("_first") < F.col("_latest")))
+    picks = spans.select("path", F.explode(F.array(
+        F.struct(F.lit("first").alias("version"), F.col("_first").alias("modification_time")),
+        F.struct(F.lit("latest").alias("version"), F.col("_latest").alias("modification_time")),
+    )).alias("_v")).select("path", "_v.version", "_v.modification_time")
+    chosen = bulletins.join_key_list(files, picks, ["path", "modification_time"], "inner")
+    keys = ["path", "version"]
+    cells = bulletin.unpivot(parsed_bulletins(chosen, keys), keys, positions=True)
+    at = ["path", "row_pos", "col_pos"]
+    shown = ["prefecture", "disease", "metric", "value"]
+
+    def side(name: str) -> DataFrame:
+        return cells.where(F.col("version") == name).select(
+            *at, *[F.col(c).alias(f"{name}_{c}") for c in shown])
+
+    both = side("first").join(side("latest"), at, "full_outer")
+    differs = ~F.struct(*[F.col(f"first_{c}") for c in shown]).eqNullSafe(
+        F.struct(*[F.col(f"latest_{c}") for c in shown]))
+    return both.where(differs).select(
+        *at, *[F.col(f"{v}_{c}") for v in ("first", "latest") for c in shown])
+
+
 def bulletin_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows after the header line, header width and first header cell of each file.
 

@@ -296,3 +296,30 @@ def test_sample_bulletin_counts(spark, tmp_path):
     assert sum(r.prefecture == "不明" for r in got) == 4
     assert {r.prefecture for r in got} == {"全国", "北海道", "東京都", "不明"}
     assert {(r.start_date, r.end_date) for r in got} == {(dt.date(2024, 1, 1), dt.date(2024, 1, 7))}
+
+
+def test_revision_changes(spark, tables_dir):
+    files = brute.table(tables_dir, "bulletin_files").sort_values("modification_time")
+    want = []
+    for path, group in files.groupby("path"):
+        if group["modification_time"].nunique() < 2:
+            continue
+        sides = []
+        for content in (group["content"].iloc[0], group["content"].iloc[-1]):
+            grid = brute.grid_of(content)
+            cells = {}
+            if brute.reason(grid) is None:
+                width = max(len(r) for r in grid)
+                for r, row in enumerate(grid[4:]):
+                    for c, rec in enumerate(brute.tidy_rows([grid[0], grid[1], grid[2], grid[3], row],
+                                                            ())):
+                        cells[(r, c + 1)] = rec[4:8]
+                assert all(k[1] < width for k in cells)
+            sides.append(cells)
+        first, latest = sides
+        for pos in set(first) | set(latest):
+            a, b = first.get(pos), latest.get(pos)
+            if a != b:
+                want.append((path, *pos, *(a or (None,) * 4), *(b or (None,) * 4)))
+    got = ingest.revision_changes(spark, tables_dir)
+    assert rows(got) == Counter(want)
