@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epispark.llm import decontamination, mixing, url_rules
+from epispark.llm import decontamination, jaccard_join, mixing, url_rules
 from epispark.tables import read_table
 
 
@@ -26,3 +26,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document go into the mix of sources."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return jaccard_join.near_duplicate_groups(docs).select("doc_id", "n_shingles", "component_id")
