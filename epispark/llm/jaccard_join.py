@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from epispark.llm.components import component_roots
 from epispark.llm.rows import broadcast_if_small, column
-from epispark.llm.tokens import mixed, windows, word_blocks
+from epispark.llm.tokens import contains, mixed, windows, word_blocks
 from epispark.session import ship_package
 
 WIDTH = 5
@@ -33,6 +33,7 @@ PERCENT = 75
 BITMAP_LONGS = 8
 # The most common shingles go last in the order; how many are known changes speed, never the result.
 COMMON_SHINGLES = 1 << 18
+GATHERED_SHINGLES = 1 << 20
 
 
 def _shingles(block, i: int) -> np.ndarray:
@@ -44,16 +45,25 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
-    """The shingles found in most documents, judged by those that recur within blocks of texts."""
+    """The shingles found in most documents, judged by those that recur among texts read together."""
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        distinct = {s.tobytes(): s for s in sets}
+        values, counts = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
+        often = counts >= 3
+        return pa.RecordBatch.from_arrays([pa.array(_signed(values[often])), pa.array(counts[often])], ["shingle", "n"])
+
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = [], 0
         for batch in batches:
-            for block in word_blocks(batch.column(0), lower=True, block_bytes=4 << 20):
-                sets = [_shingles(block, i) for i in range(len(block.offsets) - 1)]
-                distinct = list({s.tobytes(): s for s in sets}.values())
-                values, counts = np.unique(np.concatenate(distinct), return_counts=True)
-                often = counts >= 3
-                yield pa.RecordBatch.from_arrays([pa.array(_signed(values[often])), pa.array(counts[often])],
-                                                 ["shingle", "n"])
+            for block in word_blocks(batch.column(0), lower=True):
+                for i in range(len(block.offsets) - 1):
+                    sets.append(_shingles(block, i))
+                    held += len(sets[-1])
+                if held >= GATHERED_SHINGLES:
+                    yield counted(sets)
+                    sets, held = [], 0
+        if sets:
+            yield counted(sets)
 
     found = (docs.select(column(text)).mapInArrow(recurring, "shingle long, n long")
              .groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -80,7 +90,7 @@ def shingle_profiles(docs: DataFrame, doc_id: str, text: str, common: np.ndarray
                 for i in range(block.rows.stop - block.rows.start):
                     s = _shingles(block, i)
                     n = len(s)
-                    is_common = np.isin(s, last) if len(last) else np.zeros(n, bool)
+                    is_common = contains(last, s)
                     first = n - (PERCENT * n + 99) // 100 + 1 if n else 0
                     sizes.append(n)
                     ids.append(int(_signed(mixed(s + np.uint64(n)).sum(keepdims=True))[0]) if n else None)
@@ -138,8 +148,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, doc_id: str, tex
             keep = []
             for a, b in zip(batch.column(2), batch.column(3)):
                 a, b = a.values.to_numpy().view(np.uint64), b.values.to_numpy().view(np.uint64)
-                at = np.minimum(np.searchsorted(a, b), len(a) - 1)
-                shared = int((a[at] == b).sum())
+                shared = int(contains(a, b).sum())
                 keep.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 

@@ -1,6 +1,6 @@
 """Vectorised word hashing of whole texts straight from Arrow buffers.
 
-Texts are read as UTF-8 bytes in blocks of about a megabyte, so that memory is
+Texts are read as UTF-8 bytes in blocks of half a megabyte, so that memory is
 bounded by the block or the longest single text, and no Python string is made
 per word.  A word is a run of bytes other than space and \\t \\n \\v \\f \\r.
 """
@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -96,7 +96,7 @@ def word_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_B
         after[:-1] = inside
         after[own] = False
         ends = np.flatnonzero(inside & ~after[1:]) + 1
-        up, down = _powers(1 << max(20, int(len(part)).bit_length()))
+        up, down = _powers(1 << max(19, int(len(part)).bit_length()))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(codes[part] * up[:len(part)], out=sums[1:])
         hashes = mixed((sums[ends] - sums[starts]) * down[starts])
@@ -114,3 +114,10 @@ def windows(words: np.ndarray, width: int) -> np.ndarray:
     for j in range(width):
         out = out * _BASE + words[j:j + n]
     return mixed(out)
+
+
+def contains(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of the values are in a sorted array."""
+    if not len(sorted_values):
+        return np.zeros(len(values), bool)
+    return sorted_values[np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)] == values
