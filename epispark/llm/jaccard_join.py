@@ -30,7 +30,8 @@ from epispark.session import ship_package
 
 WIDTH = 5
 PERCENT = 75
-BITMAP_LONGS = 8
+# A bitmap has about as many bits as its set has shingles, in a power of two of at least this.
+LEAST_BITS = 512
 # The most common shingles go last in the order; how many are known changes speed, never the result.
 COMMON_SHINGLES = 1 << 18
 GATHERED_SHINGLES = 1 << 20
@@ -73,7 +74,7 @@ def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
 
 def _bitmap(shingles: np.ndarray) -> np.ndarray:
     """Parity of the shingles that fall on each of the bits."""
-    bits = BITMAP_LONGS * 64
+    bits = max(LEAST_BITS, 1 << (max(len(shingles), 1) - 1).bit_length())
     odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -116,11 +117,16 @@ def _may_link(a: str, b: str) -> Column:
     """Sizes fit, and the bits in which the bitmaps differ leave room for enough overlap.
 
     The sets differ in at least as many shingles as their bitmaps in bits, so
-    twice the overlap is at most the sizes less those bits.
+    twice the overlap is at most the sizes less those bits.  Sizes that fit
+    differ by less than two, so their bitmaps differ in length by two at most.
     """
-    differing = F.lit(0)
-    for i in range(BITMAP_LONGS):
-        differing = differing + F.bit_count(F.col(f"{a}.bitmap")[i].bitwiseXOR(F.col(f"{b}.bitmap")[i]))
+    x, y = F.col(f"{a}.bitmap"), F.col(f"{b}.bitmap")
+    width = F.least(F.size(x), F.size(y))
+    # The halves of a longer bitmap add up to the bitmap of half its length.
+    folded = lambda bits: F.when(F.size(bits) == width, bits).otherwise(
+        F.zip_with(F.slice(bits, F.lit(1), width), F.slice(bits, width + 1, width), lambda p, q: p.bitwiseXOR(q)))
+    differing = F.aggregate(F.zip_with(folded(x), folded(y), lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+                            F.lit(0), lambda total, bits: total + bits)
     sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
     # overlap / union >= p/100 is overlap * (100 + p) >= p * sizes.
     return _sizes_fit(F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")) & (
@@ -129,11 +135,13 @@ def _may_link(a: str, b: str) -> Column:
 
 def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Of the pairs of set ids (node, root), those whose sorted shingle arrays overlap enough."""
+    pairs = pairs.checkpoint()
     wanted = (pairs.select(F.explode(F.array("node", "root")).alias("set_id")).distinct()
               .join(sets.select("set_id", "first"), "set_id")
-              .select("set_id", F.col("first.doc_id").alias("doc_id"), F.col("first.mark").alias("mark")))
+              .select("set_id", F.col("first.doc_id").alias("first_id"), F.col("first.mark").alias("first_mark")))
     texts = (docs.select(column(doc_id).alias("doc_id"), F.xxhash64(column(text)).alias("mark"), column(text).alias("text"))
-             .join(broadcast_if_small(wanted), ["doc_id", "mark"]).select("set_id", "text"))
+             .join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("mark") == F.col("first_mark")))
+             .select("set_id", "text"))
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,18 +179,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     profiles = shingle_profiles(docs, doc_id, text, common_shingles(docs, text)).checkpoint()
     sets = (profiles.where("set_id is not null").groupBy("set_id")
             .agg(F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap"),
-                 F.first("head").alias("head"), F.min(F.struct("doc_id", "mark")).alias("first")))
+                 F.first("head").alias("head"), F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark")).alias("first")))
     narrow = sets.drop("head")
 
     # Sets that meet on a shingle; each is compared with the two before it in order of size.
     by_size = W.partitionBy("shingle").orderBy("n_shingles", "set_id")
-    me = F.struct("set_id", "n_shingles")
     met = (sets.select("set_id", "n_shingles", F.explode("head").alias("shingle"))
-           .withColumn("near", F.array(F.lag(me, 1).over(by_size), F.lag(me, 2).over(by_size)))
-           .withColumn("next", F.lead("set_id").over(by_size))
-           .where(F.col("near")[0].isNotNull() | F.col("next").isNotNull())
-           .drop("next").checkpoint())
-    neighbours = (met.select("set_id", "n_shingles", F.explode("near").alias("other"))
+           .withColumn("alone", F.lag("set_id").over(by_size).isNull() & F.lead("set_id").over(by_size).isNull())
+           .where(~F.col("alone")).drop("alone").checkpoint())
+    me = F.struct("set_id", "n_shingles")
+    neighbours = (met.select("set_id", "n_shingles", F.explode(F.array(F.lag(me, 1).over(by_size), F.lag(me, 2).over(by_size)))
+                             .alias("other"))
                   .where(F.col("other").isNotNull() & _sizes_fit(F.col("n_shingles"), F.col("other.n_shingles")))
                   .select(F.col("set_id").alias("node"), F.col("other.set_id").alias("root")).distinct())
     likely = (neighbours.join(narrow.alias("a"), F.col("node") == F.col("a.set_id"))
@@ -224,7 +231,8 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     groups = near_duplicate_groups(docs, doc_id, text)
     chosen = (groups.where("n_shingles > 0").groupBy("component_id")
-              .agg(F.min(F.struct("doc_id", "mark")).alias("kept")).select("kept.*"))
+              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark")).alias("kept"))
+              .select("kept.doc_id", "kept.mark"))
     empty = groups.where("n_shingles = 0").select("doc_id", "mark").distinct()
     kept = chosen.union(empty)
     marked = docs.select("*", F.xxhash64(column(text)).alias("__mark"))
