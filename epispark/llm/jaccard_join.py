@@ -188,8 +188,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
            .withColumn("alone", F.lag("set_id").over(by_size).isNull() & F.lead("set_id").over(by_size).isNull())
            .where(~F.col("alone")).drop("alone").checkpoint())
     me = F.struct("set_id", "n_shingles")
-    neighbours = (met.select("set_id", "n_shingles", F.explode(F.array(F.lag(me, 1).over(by_size), F.lag(me, 2).over(by_size)))
-                             .alias("other"))
+    neighbours = (met.withColumn("near", F.array(F.lag(me, 1).over(by_size), F.lag(me, 2).over(by_size)))
+                  .select("set_id", "n_shingles", F.explode("near").alias("other"))
                   .where(F.col("other").isNotNull() & _sizes_fit(F.col("n_shingles"), F.col("other.n_shingles")))
                   .select(F.col("set_id").alias("node"), F.col("other.set_id").alias("root")).distinct())
     likely = (neighbours.join(narrow.alias("a"), F.col("node") == F.col("a.set_id"))
