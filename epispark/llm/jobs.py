@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epispark.llm import decontamination, jaccard_join, mixing, url_rules
+from epispark.llm import decontamination, jaccard_join, mixing, quality, url_rules
 from epispark.tables import read_table
 
 
@@ -32,3 +32,10 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """Shingle count and near-duplicate component of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return jaccard_join.near_duplicate_groups(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics and quality verdict of every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels"))
+    return quality.judge_quality(docs, model).drop("text")
