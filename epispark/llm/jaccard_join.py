@@ -32,6 +32,8 @@ WIDTH = 5
 PERCENT = 75
 # A bitmap has about as many bits as its set has shingles, in a power of two of at least this.
 LEAST_BITS = 512
+# A brief one of this many bits goes along where a set meets others on many shingles.
+BRIEF_BITS = 256
 # The most common shingles go last in the order; how many are known changes speed, never the result.
 COMMON_SHINGLES = 1 << 18
 GATHERED_SHINGLES = 1 << 20
@@ -72,9 +74,12 @@ def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
     return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def _bitmap(shingles: np.ndarray) -> np.ndarray:
+def _full_bits(shingles: np.ndarray) -> int:
+    return max(LEAST_BITS, 1 << (max(len(shingles), 1) - 1).bit_length())
+
+
+def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
     """Parity of the shingles that fall on each of the bits."""
-    bits = max(LEAST_BITS, 1 << (max(len(shingles), 1) - 1).bit_length())
     odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -87,7 +92,7 @@ def shingle_profiles(docs: DataFrame, doc_id: str, text: str, common: np.ndarray
         last = known.value
         for batch in batches:
             for block in word_blocks(batch.column(2), lower=True):
-                sizes, ids, bitmaps, heads = [], [], [], []
+                sizes, ids, bitmaps, briefs, heads = [], [], [], [], []
                 for i in range(block.rows.stop - block.rows.start):
                     s = _shingles(block, i)
                     n = len(s)
@@ -95,32 +100,34 @@ def shingle_profiles(docs: DataFrame, doc_id: str, text: str, common: np.ndarray
                     first = n - (PERCENT * n + 99) // 100 + 1 if n else 0
                     sizes.append(n)
                     ids.append(int(_signed(mixed(s + np.uint64(n)).sum(keepdims=True))[0]) if n else None)
-                    bitmaps.append(_bitmap(s))
+                    bitmaps.append(_bitmap(s, _full_bits(s)))
+                    briefs.append(_bitmap(s, BRIEF_BITS))
                     heads.append(_signed(np.concatenate([s[~is_common], s[is_common]])[:first]))
                 part = batch.slice(block.rows.start, len(sizes))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(sizes, pa.int32()), pa.array(ids, pa.int64()),
-                     pa.array(bitmaps, pa.list_(pa.int64())), pa.array(heads, pa.list_(pa.int64()))],
-                    ["doc_id", "mark", "n_shingles", "set_id", "bitmap", "head"])
+                     pa.array(bitmaps, pa.list_(pa.int64())), pa.array(briefs, pa.list_(pa.int64())),
+                     pa.array(heads, pa.list_(pa.int64()))],
+                    ["doc_id", "mark", "n_shingles", "set_id", "bitmap", "brief", "head"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return (docs.select(column(doc_id).alias("doc_id"), F.xxhash64(column(text)).alias("mark"), column(text))
             .mapInArrow(profile, f"doc_id {kind}, mark long, n_shingles int, set_id long, "
-                                 "bitmap array<long>, head array<long>"))
+                                 "bitmap array<long>, brief array<long>, head array<long>"))
 
 
 def _sizes_fit(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
 
-def _may_link(a: str, b: str) -> Column:
+def _may_link(a: str, b: str, bitmap: str = "bitmap") -> Column:
     """Sizes fit, and the bits in which the bitmaps differ leave room for enough overlap.
 
     The sets differ in at least as many shingles as their bitmaps in bits, so
     twice the overlap is at most the sizes less those bits.  Sizes that fit
     differ by less than two, so their bitmaps differ in length by two at most.
     """
-    x, y = F.col(f"{a}.bitmap"), F.col(f"{b}.bitmap")
+    x, y = F.col(f"{a}.{bitmap}"), F.col(f"{b}.{bitmap}")
     width = F.least(F.size(x), F.size(y))
     # The halves of a longer bitmap add up to the bitmap of half its length.
     folded = lambda bits: F.when(F.size(bits) == width, bits).otherwise(
@@ -135,7 +142,10 @@ def _may_link(a: str, b: str) -> Column:
 
 def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Of the pairs of set ids (node, root), those whose sorted shingle arrays overlap enough."""
-    pairs = pairs.checkpoint()
+    bounds = sets.select("set_id", "n_shingles", "bitmap")
+    pairs = (pairs.join(bounds.alias("a"), F.col("node") == F.col("a.set_id"))
+             .join(bounds.alias("b"), F.col("root") == F.col("b.set_id"))
+             .where(_may_link("a", "b")).select("node", "root").checkpoint())
     wanted = (pairs.select(F.explode(F.array("node", "root")).alias("set_id")).distinct()
               .join(sets.select("set_id", "first"), "set_id")
               .select("set_id", F.col("first.doc_id").alias("first_id"), F.col("first.mark").alias("first_mark")))
@@ -179,6 +189,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     profiles = shingle_profiles(docs, doc_id, text, common_shingles(docs, text)).checkpoint()
     sets = (profiles.where("set_id is not null").groupBy("set_id")
             .agg(F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap"),
+                 F.first("brief").alias("brief"),
                  F.first("head").alias("head"), F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark")).alias("first")))
     narrow = sets.drop("head")
 
@@ -192,16 +203,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                   .select("set_id", "n_shingles", F.explode("near").alias("other"))
                   .where(F.col("other").isNotNull() & _sizes_fit(F.col("n_shingles"), F.col("other.n_shingles")))
                   .select(F.col("set_id").alias("node"), F.col("other.set_id").alias("root")).distinct())
-    likely = (neighbours.join(narrow.alias("a"), F.col("node") == F.col("a.set_id"))
-              .join(narrow.alias("b"), F.col("root") == F.col("b.set_id"))
-              .where(_may_link("a", "b")).select("node", "root"))
-    roots = component_roots(_linked(likely, narrow, docs, doc_id, text))
+    roots = component_roots(_linked(neighbours, narrow, docs, doc_id, text))
 
     # Pairs of different components that meet on a shingle, within their size band or the next.
     band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / PERCENT)) + 1e-9)
     larger = met.groupBy("shingle").count().where("count > 3").select("shingle")
     members = (met.select("shingle", "set_id").join(larger, "shingle")
-               .join(narrow.drop("first"), "set_id").join(roots.toDF("set_id", "root"), "set_id", "left")
+               .join(narrow.select("set_id", "n_shingles", "brief"), "set_id").join(roots.toDF("set_id", "root"), "set_id", "left")
                .withColumn("root", F.coalesce("root", "set_id")).withColumn("band", band))
     mixed_groups = (members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                     .where("low <> high").select("shingle"))
@@ -210,7 +218,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     in_order = F.struct("a.n_shingles", "a.set_id") < F.struct("b.n_shingles", "b.set_id")
     rest = (visiting.alias("a").join(members.alias("b"), (F.col("a.shingle") == F.col("b.shingle"))
                                      & (F.col("a.band") == F.col("b.band")) & (F.col("a.root") != F.col("b.root"))
-                                     & in_order & _may_link("a", "b"))
+                                     & in_order & _may_link("a", "b", "brief"))
             .select(F.col("a.set_id").alias("node"), F.col("b.set_id").alias("root")).distinct())
     roots = component_roots(roots.union(_linked(rest, narrow, docs, doc_id, text)))
 
