@@ -6,7 +6,7 @@ quarter of each, in any fixed order; putting common shingles last keeps the
 groups that meet on one shingle small.  Groups are cut into size bands, since
 linked sets differ little in size.  A bitmap of shingle parities per set bounds
 the overlap from above by counting bits, and pairs that pass are decided by
-intersecting the two sorted shingle arrays.
+intersecting the two shingle arrays.
 
 Neighbours in a group are compared first.  What they link is one component, so
 afterwards only pairs from different components are left to compare, and large
@@ -47,8 +47,8 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(values).view(np.int64)
 
 
-def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
-    """The shingles found in most documents, judged by those that recur among texts read together."""
+def common_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles found in most documents, sorted, and how often each recurs among texts read together."""
     def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
         distinct = {s.tobytes(): s for s in sets}
         values, counts = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
@@ -70,8 +70,10 @@ def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
 
     found = (docs.select(column(text)).mapInArrow(recurring, "shingle long, n long")
              .groupBy("shingle").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).select("shingle").toPandas())
-    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
+             .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas())
+    values = found["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(values)
+    return values[order], found["n"].to_numpy(np.int64)[order]
 
 
 def _full_bits(shingles: np.ndarray) -> int:
@@ -84,12 +86,12 @@ def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def shingle_profiles(docs: DataFrame, doc_id: str, text: str, common: np.ndarray) -> DataFrame:
+def shingle_profiles(docs: DataFrame, doc_id: str, text: str, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Per document: number of shingles, id of the set, its bitmap, and the part of the set it is found by."""
     known = docs.sparkSession.sparkContext.broadcast(common)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = known.value
+        last, counts = known.value
         for batch in batches:
             for block in word_blocks(batch.column(2), lower=True):
                 sizes, ids, bitmaps, briefs, heads = [], [], [], [], []
@@ -102,7 +104,9 @@ def shingle_profiles(docs: DataFrame, doc_id: str, text: str, common: np.ndarray
                     ids.append(int(_signed(mixed(s + np.uint64(n)).sum(keepdims=True))[0]) if n else None)
                     bitmaps.append(_bitmap(s, _full_bits(s)))
                     briefs.append(_bitmap(s, BRIEF_BITS))
-                    heads.append(_signed(np.concatenate([s[~is_common], s[is_common]])[:first]))
+                    frequent = s[is_common]
+                    frequent = frequent[np.argsort(counts[np.searchsorted(last, frequent)], kind="stable")]
+                    heads.append(_signed(np.concatenate([s[~is_common], frequent])[:first]))
                 part = batch.slice(block.rows.start, len(sizes))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(sizes, pa.int32()), pa.array(ids, pa.int64()),
@@ -141,7 +145,7 @@ def _may_link(a: str, b: str, bitmap: str = "bitmap") -> Column:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Of the pairs of set ids (node, root), those whose sorted shingle arrays overlap enough."""
+    """Of the pairs of set ids (node, root), those whose shingle arrays overlap enough."""
     bounds = sets.select("set_id", "n_shingles", "bitmap")
     pairs = (pairs.join(bounds.alias("a"), F.col("node") == F.col("a.set_id"))
              .join(bounds.alias("b"), F.col("root") == F.col("b.set_id"))
@@ -161,18 +165,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, doc_id: str, tex
                     [batch.column(0).slice(block.rows.start, len(found)), pa.array(found, pa.list_(pa.int64()))],
                     ["set_id", "shingles"])
 
-    def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = a.values.to_numpy().view(np.uint64), b.values.to_numpy().view(np.uint64)
-                shared = int(contains(a, b).sum())
-                keep.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
     found = texts.mapInArrow(arrays, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
     return (pairs.join(found.toDF("node", "a"), "node").join(found.toDF("root", "b"), "root")
-            .select("node", "root", "a", "b").mapInArrow(enough, "node long, root long"))
+            .withColumn("shared", F.size(F.array_intersect("a", "b")))
+            .where(100 * F.col("shared") >= PERCENT * (F.size("a") + F.size("b") - F.col("shared")))
+            .select("node", "root"))
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -195,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     # Sets that meet on a shingle; each is compared with the two before it in order of size.
     by_size = W.partitionBy("shingle").orderBy("n_shingles", "set_id")
-    met = (sets.select("set_id", "n_shingles", F.explode("head").alias("shingle"))
+    met = (sets.select("set_id", "n_shingles", F.posexplode("head").alias("at", "shingle"))
            .withColumn("alone", F.lag("set_id").over(by_size).isNull() & F.lead("set_id").over(by_size).isNull())
            .where(~F.col("alone")).drop("alone").checkpoint())
     me = F.struct("set_id", "n_shingles")
@@ -208,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     # Pairs of different components that meet on a shingle, within their size band or the next.
     band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / PERCENT)) + 1e-9)
     larger = met.groupBy("shingle").count().where("count > 3").select("shingle")
-    members = (met.select("shingle", "set_id").join(larger, "shingle")
+    members = (met.select("shingle", "set_id", "at").join(larger, "shingle")
                .join(narrow.select("set_id", "n_shingles", "brief"), "set_id").join(roots.toDF("set_id", "root"), "set_id", "left")
                .withColumn("root", F.coalesce("root", "set_id")).withColumn("band", band))
     mixed_groups = (members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
@@ -216,9 +213,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     members = members.join(mixed_groups, "shingle").checkpoint()
     visiting = members.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
     in_order = F.struct("a.n_shingles", "a.set_id") < F.struct("b.n_shingles", "b.set_id")
+    # On the first shingle that two sets share, what is left of either is all they can share.
+    left = F.least(F.col("a.n_shingles") - F.col("a.at"), F.col("b.n_shingles") - F.col("b.at"))
+    room = left * (100 + PERCENT) >= PERCENT * (F.col("a.n_shingles") + F.col("b.n_shingles"))
     rest = (visiting.alias("a").join(members.alias("b"), (F.col("a.shingle") == F.col("b.shingle"))
                                      & (F.col("a.band") == F.col("b.band")) & (F.col("a.root") != F.col("b.root"))
-                                     & in_order & _may_link("a", "b", "brief"))
+                                     & in_order & room & _may_link("a", "b", "brief"))
             .select(F.col("a.set_id").alias("node"), F.col("b.set_id").alias("root")).distinct())
     roots = component_roots(roots.union(_linked(rest, narrow, docs, doc_id, text)))
 

@@ -48,10 +48,17 @@ class Block:
     ends: np.ndarray
     hashes: np.ndarray
     word_offsets: np.ndarray
+    sums: np.ndarray
+    scale: np.ndarray
 
     def words_of(self, i: int) -> np.ndarray:
         return self.hashes[self.word_offsets[i]:self.word_offsets[i + 1]]
 
+    def beginnings(self, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of every word; shorter words count whole."""
+        cut = np.minimum(self.starts + size, self.ends)
+        return mixed((self.sums[cut] - self.sums[self.starts]) * self.scale[self.starts] + np.uint64(size))
+
     def totals(self, flags: np.ndarray) -> np.ndarray:
         """Number of flagged bytes in each text."""
         sums = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
@@ -100,7 +107,7 @@ def word_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_B
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(codes[part] * up[:len(part)], out=sums[1:])
         hashes = mixed((sums[ends] - sums[starts]) * down[starts])
-        yield Block(rows, part, own, starts, ends, hashes, np.searchsorted(starts, own))
+        yield Block(rows, part, own, starts, ends, hashes, np.searchsorted(starts, own), sums, down)
 
 
 def windows(words: np.ndarray, width: int) -> np.ndarray:
