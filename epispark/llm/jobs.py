@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from epispark.llm import decontamination, jaccard_join, mixing, quality, url_rules
+from epispark.llm import (decontamination, html_text, jaccard_join, mixing, personal_data, quality, toxicity,
+                          url_rules)
 from epispark.tables import read_table
 
 
@@ -39,3 +41,22 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels"))
     return quality.judge_quality(docs, model).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return personal_data.span_report(personal_data.find_personal_data(docs))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids, by checksum, never trains the model."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit_toxicity(docs.where(~held_out), read_table(spark, tables_dir, "labels"))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible text of every stored page."""
+    return html_text.extract_text(read_table(spark, tables_dir, "pages").select("page_id", "html")).select("page_id", "text")
