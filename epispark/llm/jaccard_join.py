@@ -33,10 +33,12 @@ PERCENT = 75
 # A bitmap has about as many bits as its set has shingles, in a power of two of at least this.
 LEAST_BITS = 512
 # A brief one of this many bits goes along where a set meets others on many shingles.
-BRIEF_BITS = 256
+BRIEF_BITS = 512
 # The most common shingles go last in the order; how many are known changes speed, never the result.
 COMMON_SHINGLES = 1 << 18
 GATHERED_SHINGLES = 1 << 20
+# Sets that meet on a shingle are first compared with this many before them in order of size.
+NEIGHBOURS = 4
 
 
 def _shingles(block, i: int) -> np.ndarray:
@@ -196,7 +198,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
            .withColumn("alone", F.lag("set_id").over(by_size).isNull() & F.lead("set_id").over(by_size).isNull())
            .where(~F.col("alone")).drop("alone").checkpoint())
     me = F.struct("set_id", "n_shingles")
-    neighbours = (met.withColumn("near", F.array(F.lag(me, 1).over(by_size), F.lag(me, 2).over(by_size)))
+    neighbours = (met.withColumn("near", F.array(*[F.lag(me, i).over(by_size) for i in range(1, NEIGHBOURS + 1)]))
                   .select("set_id", "n_shingles", F.explode("near").alias("other"))
                   .where(F.col("other").isNotNull() & _sizes_fit(F.col("n_shingles"), F.col("other.n_shingles")))
                   .select(F.col("set_id").alias("node"), F.col("other.set_id").alias("root")).distinct())
@@ -204,7 +206,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     # Pairs of different components that meet on a shingle, within their size band or the next.
     band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100 / PERCENT)) + 1e-9)
-    larger = met.groupBy("shingle").count().where("count > 3").select("shingle")
+    larger = met.groupBy("shingle").count().where(f"count > {NEIGHBOURS + 1}").select("shingle")
     members = (met.select("shingle", "set_id", "at").join(larger, "shingle")
                .join(narrow.select("set_id", "n_shingles", "brief"), "set_id").join(roots.toDF("set_id", "root"), "set_id", "left")
                .withColumn("root", F.coalesce("root", "set_id")).withColumn("band", band))

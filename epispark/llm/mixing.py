@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from epispark.llm.rows import column, other_columns
+from epispark.llm.rows import broadcast_if_small, column, other_columns
 
 WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
@@ -99,11 +99,11 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     # Three narrow columns stand for the texts while thresholds are searched.
     sized = docs.select(column(source).alias("source"), mark.alias("mark"), word_count(column(text)).alias("size")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    limits = hash_thresholds(sized, source_targets(totals, weights, share, repeats))
+    limits = hash_thresholds(sized, source_targets(totals, weights, share, repeats)).checkpoint()
     doc = docs.select(F.struct(*[column(c) for c in kept]).alias("doc"), column(source).alias("source"),
                       mark.alias("mark"), word_count(column(text)).alias("size"))
     copies = (F.col("t.times") + F.when(F.col("d.mark") < F.col("t.threshold"), 1).otherwise(0)).cast("long")
-    return (doc.alias("d").join(limits.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
+    return (doc.alias("d").join(broadcast_if_small(limits).alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
             .select(*[F.col("d.doc").getField(c).alias(c) for c in kept], "d.size", "t.source_size", "t.target",
                     copies.alias("copies"), (copies * F.col("d.size")).alias("taken")))
 
