@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epispark.llm import (decontamination, html_text, jaccard_join, mixing, personal_data, quality, toxicity,
-                          url_rules)
+from epispark.llm import (decontamination, html_text, jaccard_join, mixing, personal_data, quality,
+                          repeated_text, toxicity, url_rules)
 from epispark.tables import read_table
 
 
@@ -60,3 +60,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visible text of every stored page."""
     return html_text.extract_text(read_table(spark, tables_dir, "pages").select("page_id", "html")).select("page_id", "text")
+
+
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without text that an earlier one holds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeated_text(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
+                                                           F.sha2("kept", 256).alias("kept_sha256"))
