@@ -20,19 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epispark.llm.rows import column
-from epispark.llm.tokens import buffers, mixed, row_blocks
+from epispark.llm.tokens import BYTE_CODES, buffers, mixed, powers, row_blocks
 from epispark.session import ship_package
 
 LENGTH, GROUP = 50, 12
 # Bytes of text whose pieces share one task's group; the number of groups follows the input.
-BUCKET_BYTES = 1 << 20
+BUCKET_BYTES = 1 << 21
 # Documents without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
-_PIECE = np.dtype([("doc", "<i8"), ("mark", "<i8"), ("start", "<i8"), ("size", "<i8")])
 
 
 def _compressed(raw: bytes) -> bytes:
-    return pa.compress(raw, "zstd", asbytes=True)
+    return pa.Codec("zstd", 3).compress(raw, asbytes=True)
 
 
 def _rolling_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -46,16 +45,10 @@ def _rolling_min(values: np.ndarray, width: int) -> np.ndarray:
 
 def _window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of every ``size`` consecutive bytes."""
-    out = np.zeros(max(len(data) - size + 1, 0), np.uint64)
-    for i in range(0, size - 7, 4 if size < 16 else 8):
-        for offset in range(8):
-            own = out[offset::8]
-            own[:] = mixed(own + np.frombuffer(data, "<u8", len(own), i + offset) if len(own) else own)
-    if size >= 16 and size % 8:
-        for offset in range(8):
-            own = out[offset::8]
-            own[:] = mixed(own + np.frombuffer(data, "<u8", len(own), size - 8 + offset) if len(own) else own)
-    return out
+    up, down = powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * up[:len(data)], out=sums[1:])
+    return mixed((sums[size:] - sums[:-size]) * down[:len(sums) - size])
 
 
 def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -86,17 +79,19 @@ def _repeated_starts(docs: np.ndarray, strings: np.ndarray) -> np.ndarray:
 
 
 def _spans_of(payloads: Iterator[bytes]) -> pd.DataFrame:
-    heads, bodies = [], []
+    columns: list[list[np.ndarray]] = [[], [], [], [], []]
     for payload in payloads:
-        size, n = np.frombuffer(payload, "<i8", 2)
-        raw = np.frombuffer(pa.decompress(payload[16:], int(size), "zstd", asbytes=True), np.uint8)
-        heads.append(raw[:n * _PIECE.itemsize].view(_PIECE))
-        bodies.append(raw[n * _PIECE.itemsize:])
-    piece, data = np.concatenate(heads), np.concatenate(bodies)
-    counts = piece["size"] - LENGTH + 1
-    owner = np.repeat(np.arange(len(piece)), counts)
+        size, n = (int(x) for x in np.frombuffer(payload, "<i8", 2))
+        raw = pa.decompress(payload[16:], size, "zstd", asbytes=True)
+        columns[0].append(np.cumsum(np.frombuffer(raw, "<i8", n)))
+        for i in (1, 2, 3):
+            columns[i].append(np.frombuffer(raw, "<i4", n, 8 * n + 4 * n * (i - 1)))
+        columns[4].append(np.frombuffer(raw, np.uint8, -1, 20 * n))
+    doc, mark, start, sizes, data = [np.concatenate(c) for c in columns]
+    counts = sizes.astype(np.int64) - LENGTH + 1
+    owner = np.repeat(np.arange(len(doc)), counts)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = (np.cumsum(piece["size"]) - piece["size"])[owner] + within
+    at = (np.cumsum(sizes, dtype=np.int64) - sizes)[owner] + within
     hashes = _window_hashes(data, LENGTH)[at]
     ranked = np.sort(hashes)
     again = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
@@ -105,15 +100,15 @@ def _spans_of(payloads: Iterator[bytes]) -> pd.DataFrame:
     if len(maybe):
         strings = np.zeros((len(maybe), -(-LENGTH // 8) * 8), np.uint8)
         strings[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at[maybe]]
-        found[maybe] = _repeated_starts(piece["doc"][owner[maybe]], strings)
+        found[maybe] = _repeated_starts(doc[owner[maybe]], strings)
     # Neighbouring strings of one piece make one span.
     hit = np.flatnonzero(found)
     new = np.ones(len(hit), bool)
     new[1:] = (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)
     first, last = hit[new], hit[np.append(new[1:], True)] if len(hit) else hit
-    own = piece[owner[first]]
-    return pd.DataFrame({"doc": own["doc"], "mark": own["mark"], "from": own["start"] + within[first],
-                         "to": own["start"] + within[last] + LENGTH})
+    own = owner[first]
+    return pd.DataFrame({"doc": doc[own], "mark": mark[own], "from": start[own] + within[first],
+                         "to": start[own] + within[last] + LENGTH})
 
 
 def repeated_spans(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -136,10 +131,12 @@ def repeated_spans(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 for group in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                     if not len(group):
                         continue
-                    table = np.zeros(len(group), _PIECE)
-                    table["doc"], table["mark"] = ids[rows][row[group]], marks[rows][row[group]]
-                    table["start"], table["size"] = start[group] - own[row[group]], end[group] - start[group]
-                    raw = table.tobytes() + b"".join([part[a:b].tobytes() for a, b in zip(start[group], end[group])])
+                    # Column by column, ids as steps: a quarter of the bytes of plain rows once compressed.
+                    raw = b"".join([np.diff(ids[rows][row[group]], prepend=0).astype("<i8").tobytes(),
+                                    marks[rows][row[group]].astype("<i4").tobytes(),
+                                    (start[group] - own[row[group]]).astype("<i4").tobytes(),
+                                    (end[group] - start[group]).astype("<i4").tobytes(),
+                                    *[part[a:b].tobytes() for a, b in zip(start[group], end[group])]])
                     made.append((int(bucket[group[0]]), np.array([len(raw), len(group)], "<i8").tobytes() + _compressed(raw)))
                 yield pa.RecordBatch.from_arrays([pa.array([m[0] for m in made], pa.int64()), pa.array([m[1] for m in made], pa.binary())],
                                                  ["bucket", "payload"])
@@ -147,9 +144,9 @@ def repeated_spans(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         return _spans_of(group["payload"])
 
-    return (docs.select(column(doc_id).cast("long"), F.xxhash64(column(text)), column(text))
+    return (docs.select(column(doc_id).cast("long"), F.hash(column(text)), column(text))
             .mapInArrow(deal, "bucket long, payload binary")
-            .groupBy("bucket").applyInPandas(meet, "doc long, mark long, `from` long, `to` long"))
+            .groupBy("bucket").applyInPandas(meet, "doc long, mark int, `from` long, `to` long"))
 
 
 def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -163,7 +160,7 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     ship_package(docs.sparkSession)
     spans = repeated_spans(docs, doc_id, text).groupBy("doc", "mark").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
     texts = docs.select(column(doc_id).alias("doc_id"), F.coalesce(column(doc_id).cast("long"), F.lit(int(NO_ID))).alias("doc"),
-                        F.xxhash64(column(text)).alias("mark"), column(text).alias("text"))
+                        F.hash(column(text)).alias("mark"), column(text).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

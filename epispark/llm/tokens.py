@@ -18,7 +18,7 @@ BLOCK_BYTES = 1 << 19
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_BYTE_CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWERED = np.arange(256)
 _LOWERED[65:91] += 32
 
@@ -30,13 +30,18 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
     up[0] = down[0] = 1
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, at least this many."""
+    return _power_tables(1 << max(19, int(size).bit_length()))
+
+
 @dataclass
 class Block:
     """Some consecutive texts: their bytes, byte offsets, and the hash and bounds of every word."""
@@ -90,7 +95,7 @@ def row_blocks(offsets: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[
 def word_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """The texts' words as 64-bit hashes; with ``lower``, A-Z count as a-z."""
     data, offsets = buffers(texts)
-    codes = _BYTE_CODES[_LOWERED] if lower else _BYTE_CODES
+    codes = BYTE_CODES[_LOWERED] if lower else BYTE_CODES
     for rows in row_blocks(offsets, block_bytes):
         own = offsets[rows.start:rows.stop + 1]
         part, own = data[own[0]:own[-1]], own - own[0]
@@ -103,7 +108,7 @@ def word_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_B
         after[:-1] = inside
         after[own] = False
         ends = np.flatnonzero(inside & ~after[1:]) + 1
-        up, down = _powers(1 << max(19, int(len(part)).bit_length()))
+        up, down = powers(len(part))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(codes[part] * up[:len(part)], out=sums[1:])
         hashes = mixed((sums[ends] - sums[starts]) * down[starts])
