@@ -160,12 +160,14 @@ def archive_ingest(spark: SparkSession, tables_dir: str,
     readable = members.where("ok")
     parsed = parsed_bulletins(readable, keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_parquet(bulletin.unpivot(parsed, keys), f"{out}/tidy", partition_by=["year"])
+        tidy = bulletin.unpivot(parsed, keys)
+        write_parquet(tidy, f"{out}/tidy", partition_by=["year"])
         unreadable = members.where(~F.col("ok")).select(*keys, "error")
         write_parquet(bulletin.rejected(parsed, keys).unionByName(unreadable), f"{out}/rejected")
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{out}/tidy").select(*TIDY_OUTPUT, "member")
+    # With the schema given, a table without any accepted row reads back empty.
+    return spark.read.schema(tidy.schema).parquet(f"{out}/tidy").select(*TIDY_OUTPUT, "member")
 
 
 def missing_bulletins(spark: SparkSession, tables_dir: str, first_year: int = FIRST_YEAR,
@@ -211,7 +213,7 @@ def ingest_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source", "year", "week", "logged_at", "info")
 
 
-ANCHOR_PATTERN = r"""(?i)<a\s[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*')"""
+ANCHOR_PATTERN = r"""(?i)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*')"""
 
 
 def link_extract(spark: SparkSession, tables_dir: str, suffix: str = ".csv") -> DataFrame:
@@ -271,7 +273,7 @@ FROM ingest_log WHERE status = 'error'
 
 LINK_EXTRACT_SQL = r"""
 WITH a AS (SELECT url, regexp_extract_all(html,
-               '(?i)<a\s[^>]*?\bhref\s*=\s*("[^"]*"|''[^'']*'')', 1) AS q FROM index_pages),
+               '(?i)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|''[^'']*'')', 1) AS q FROM index_pages),
 h AS (SELECT url, list_filter(list_transform(q, lambda x: x[2:-2]),
                               lambda x: ends_with(x, '.csv')) AS hs
       FROM a),

@@ -10,7 +10,9 @@ single row flagged ``ok = false``.
 from __future__ import annotations
 
 import io
+import lzma
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,8 +35,7 @@ def _list_members(batches):
         paths, members, sizes, oks = [], [], [], []
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
-                infos = [(i.filename, i.file_size) for i in _open(content).infolist()
-                         if not i.is_dir()]
+                infos = [(i.filename, i.file_size) for i in _open(content).infolist()]
             except (zipfile.BadZipFile, OSError, EOFError, ValueError, TypeError):
                 paths.append(path)
                 members.append(None)
@@ -46,8 +47,9 @@ def _list_members(batches):
                 members.append(name)
                 sizes.append(size)
                 oks.append(True)
-        yield pd.DataFrame({"path": paths, "member": members,
-                            "size": pd.array(sizes, dtype="Int64"), "ok": oks})
+        if paths:
+            yield pd.DataFrame({"path": paths, "member": members,
+                                "size": pd.array(sizes, dtype="Int64"), "ok": oks})
 
 
 def list_members(archives: DataFrame) -> DataFrame:
@@ -71,18 +73,19 @@ def _extractor(suffix: str):
             for path, blob in zip(pdf["path"], pdf["content"]):
                 try:
                     archive = _open(blob)
-                    names = [i.filename for i in archive.infolist()
+                    infos = [i for i in archive.infolist()
                              if not i.is_dir() and i.filename.endswith(suffix)]
                 except (zipfile.BadZipFile, OSError, EOFError, ValueError, TypeError):
                     add(path, None, None, False, "archive")
                     continue
-                for name in names:
+                for info in infos:
                     try:
-                        add(path, name, archive.read(name), True, None)
+                        add(path, info.filename, archive.read(info), True, None)
                     except (zipfile.BadZipFile, OSError, EOFError, ValueError,
-                            NotImplementedError, RuntimeError):
-                        add(path, name, None, False, "member")
-            yield pd.DataFrame(out)
+                            NotImplementedError, RuntimeError, zlib.error, lzma.LZMAError):
+                        add(path, info.filename, None, False, "member")
+            if out["path"]:
+                yield pd.DataFrame(out)
     return extract
 
 
