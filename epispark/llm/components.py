@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TASK_LINKS = 1 << 16
+
 
 def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace one partition's links by links from each node to the smallest one it reaches there."""
@@ -31,25 +33,26 @@ def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _is_star(links: DataFrame) -> bool:
     """True when every node has one root and no root has one itself."""
-    sides = links.select(F.explode(F.array(F.struct(F.col("node").alias("x"), F.lit(1).alias("up")),
-                                           F.struct(F.col("root").alias("x"), F.lit(0).alias("up")))).alias("s"))
-    up, all_ = F.sum("s.up"), F.count("*")
-    return sides.groupBy("s.x").agg(up.alias("up"), all_.alias("n")).where("up > 1 or (up = 1 and n > 1)").isEmpty()
+    sides = links.selectExpr("node x", "1 up").union(links.selectExpr("root x", "0 up"))
+    return (sides.groupBy("x").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+            .where("up > 1 or (up = 1 and n > 1)").isEmpty())
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """For links of two long columns ``node`` and ``root``: the smallest node that each linked node reaches.
 
-    Smallest nodes themselves and unlinked ones have no row.  Every round first
-    joins links inside each partition, then hands each node's smallest neighbour
-    to all its neighbours, until only stars are left; links are checkpointed
-    between rounds, and at no time are they gathered in one place.
+    Smallest nodes themselves and unlinked ones have no row.  Links are first
+    joined inside tasks of ``TASK_LINKS``, which leaves fewer links than nodes in
+    each.  Every round then moves each link from its smaller end to that end's own
+    smallest neighbour and joins the links of one node, until only stars are left.
+    No round adds links; they are checkpointed between rounds and never gathered
+    in one place.
     """
-    links = links.mapInPandas(_forest, "node long, root long").checkpoint()
+    links = links.checkpoint()
+    links = (links.repartition(links.count() // TASK_LINKS + 1)
+             .mapInPandas(_forest, "node long, root long").checkpoint())
     while not _is_star(links):
-        both = links.union(links.select("root", "node")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-        spread = both.join(least, "node").select(F.explode(F.array("node", "other")).alias("node"), F.col("least").alias("root"))
-        links = (spread.where("node <> root").distinct().repartition("root")
-                 .mapInPandas(_forest, "node long, root long").checkpoint())
+        above = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
+        links = (links.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+                 .distinct().repartition("node").mapInPandas(_forest, "node long, root long").checkpoint())
     return links
