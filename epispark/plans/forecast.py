@@ -17,6 +17,7 @@ DEFAULT_DISEASE = "インフルエンザ"   # influenza
 SEQ_LEN = 64
 HORIZONS = (1, 2, 3, 4)
 MODEL_FEATURES = ["reported_cases", "temperature", "humidity", "precipitation", "influenza_search"]
+FORECAST_SCHEMA = "prefecture_code string, origin date, horizon int, forecast double, scored boolean"
 # Keys of a tuned-parameter object that configure the model; all other keys
 # are training settings.
 MODEL_KEYS = ("d_model", "n_heads", "patch_len", "dropout", "revin", "input_norm", "output_norm")
@@ -95,16 +96,17 @@ def missing_best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecasts_of(windows: DataFrame, model_table: DataFrame) -> DataFrame:
-    scored = windows.join(model_table, ["prefecture_code", "horizon"], "inner")
-    return scored.select("prefecture_code", "origin", "horizon",
-                         linear_score(F.col("x"), F.col("weights"), F.col("bias")).alias("forecast"))
+    """Every window with its forecast; ``scored`` is false where no model exists."""
+    found = model_table.withColumn("scored", F.lit(True))
+    return windows.join(found, ["prefecture_code", "horizon"], "left").select(
+        "prefecture_code", "origin", "horizon",
+        linear_score(F.col("x"), F.col("weights"), F.col("bias")).alias("forecast"),
+        F.coalesce("scored", F.lit(False)).alias("scored"))
 
 
-def windows_without_model(spark: SparkSession, tables_dir: str,
-                          disease: str = DEFAULT_DISEASE) -> DataFrame:
-    """Windows whose (prefecture, horizon) has no model."""
-    w = sequence_windows(spark, tables_dir, disease)
-    return (w.join(models(spark, tables_dir), ["prefecture_code", "horizon"], "left_anti")
+def unscored_windows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Windows that a stored ``batch_forecast`` could not score, as their (prefecture, horizon) has no model."""
+    return (spark.read.schema(FORECAST_SCHEMA).parquet(output_dir).where("not scored")
             .select("prefecture_code", "origin", "horizon"))
 
 
@@ -112,13 +114,14 @@ def batch_forecast(spark: SparkSession, tables_dir: str, disease: str = DEFAULT_
                    output_dir: str | None = None) -> DataFrame:
     """Score every window with its prefecture's and horizon's linear model.
 
-    Forecasts replace the stored copy (Parquet) and a reader over it is
-    returned; windows without a model are listed by ``windows_without_model``.
+    The result replaces the stored copy (Parquet) and a reader over its forecasts
+    is returned.  Windows without a model are stored beside them, under
+    ``scored=false``; ``unscored_windows`` reads them.
     """
     out = output_location(spark, "batch_forecast", output_dir)
     result = forecasts_of(sequence_windows(spark, tables_dir, disease), models(spark, tables_dir))
-    result.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    result.write.mode("overwrite").partitionBy("scored").parquet(out)
+    return spark.read.schema(FORECAST_SCHEMA).parquet(out).where("scored").drop("scored")
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.

@@ -31,14 +31,17 @@ def _bulletin_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_bulletins(files: DataFrame, keys: list[str] | None = None,
-                     encoding: str = "shift_jis") -> DataFrame:
-    """Decoded grids with the parsed header ``_h`` and rejection reason ``reject``."""
-    return bulletin.with_header(bulletins.decode_grids(files, keys or ["path"], encoding))
+                     encoding: str = "shift_jis", scan: DataFrame | None = None) -> DataFrame:
+    """Decoded grids with the parsed header ``_h`` and rejection reason ``reject``.
+
+    ``scan`` is the stored table that ``files`` is made from, if not itself one.
+    """
+    return bulletin.with_header(bulletins.decode_grids(files, keys or ["path"], encoding, scan))
 
 
 def convert_bulletins(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(tidy facts + path, rejected path + error) of the current version of every path."""
-    parsed = parsed_bulletins(bulletins.current_files(files))
+    parsed = parsed_bulletins(bulletins.current_files(files), scan=files)
     return bulletin.unpivot(parsed, ["path"]), bulletin.rejected(parsed, ["path"])
 
 
@@ -49,7 +52,8 @@ def week_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     impossible calendar date gives null dates.  ``fixed_start`` and
     ``fixed_end`` carry the New Year correction.
     """
-    parsed = parsed_bulletins(bulletins.current_files(_bulletin_files(spark, tables_dir)))
+    files = _bulletin_files(spark, tables_dir)
+    parsed = parsed_bulletins(bulletins.current_files(files), scan=files)
     h = F.col("_h")
     return parsed.select(
         "path",
@@ -75,7 +79,7 @@ def bulletin_ingest(spark: SparkSession, tables_dir: str,
     files = _bulletin_files(spark, tables_dir)
     if files.select("path").isEmpty():
         raise ValueError(f"no bulletin files in {tables_dir}")
-    parsed = parsed_bulletins(bulletins.current_files(files)).persist(
+    parsed = parsed_bulletins(bulletins.current_files(files), scan=files).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         if parsed.where(F.col("reject").isNull()).select("path").isEmpty():
@@ -109,7 +113,7 @@ def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )).alias("_v")).select("path", "_v.version", "_v.modification_time")
     chosen = bulletins.join_key_list(files, picks, ["path", "modification_time"], "inner")
     keys = ["path", "version"]
-    cells = bulletin.unpivot(parsed_bulletins(chosen, keys), keys, positions=True)
+    cells = bulletin.unpivot(parsed_bulletins(chosen, keys, scan=files), keys, positions=True)
     at = ["path", "row_pos", "col_pos"]
     shown = ["prefecture", "disease", "metric", "value"]
 
@@ -130,8 +134,8 @@ def bulletin_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     Files are read in the Windows superset of Shift_JIS; one that still fails
     to decode gives nulls.
     """
-    files = bulletins.current_files(_bulletin_files(spark, tables_dir))
-    grids = bulletins.decode_grids(files, ["path"], encoding="cp932")
+    files = _bulletin_files(spark, tables_dir)
+    grids = bulletins.decode_grids(bulletins.current_files(files), ["path"], "cp932", scan=files)
     has_header = F.size("grid") > 0
     header = F.get(F.col("grid"), 0)
     return grids.select(
@@ -156,9 +160,10 @@ def archive_ingest(spark: SparkSession, tables_dir: str,
     """
     out = output_location(spark, "archive_ingest", output_dir)
     keys = ["path", "member"]
-    members = archives.extract_members(tables.read_table(spark, tables_dir, "archive_files"))
+    stored = tables.read_table(spark, tables_dir, "archive_files")
+    members = archives.extract_members(stored)
     readable = members.where("ok")
-    parsed = parsed_bulletins(readable, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed_bulletins(readable, keys, scan=stored).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tidy = bulletin.unpivot(parsed, keys)
         write_parquet(tidy, f"{out}/tidy", partition_by=["year"])

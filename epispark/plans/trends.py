@@ -11,6 +11,7 @@ from epispark import tables
 from epispark.operators import seasonal
 from epispark.operators.panels import national_rows, rank_by_order
 from epispark.session import output_location
+from epispark.sources.sinks import folder_label, label_of_folder
 
 NATIONAL_COLUMNS = ("disease", "year", "week", "start_date", "end_date", "value")
 
@@ -73,12 +74,13 @@ def series_json(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     """Each disease's national series as one JSON document.
 
     The documents are written as text, one folder per disease
-    (``disease=<name>/part-*.txt``), and read back.
+    (``disease=_<name>_/part-*.txt``), and read back.
     """
     docs = seasonal.series_documents(national(spark, tables_dir))
     out = output_location(spark, "series_json", output_dir)
-    docs.write.mode("overwrite").partitionBy("disease").text(out)
-    return spark.read.text(out).select("disease", F.col("value").alias("json"))
+    docs.withColumn("disease", folder_label("disease")).write.mode("overwrite").partitionBy("disease").text(out)
+    stored = spark.read.schema("value string, disease string").text(out)
+    return stored.select(label_of_folder("disease").alias("disease"), F.col("value").alias("json"))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating

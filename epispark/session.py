@@ -60,10 +60,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_location(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
-    """Where a job writes when the caller gives no explicit output folder."""
-    if output_dir:
-        return output_dir.rstrip("/")
-    return f"{checkpoint_dir(spark)}/epispark/{job}"
+    """Where a job writes: the caller's folder, else a new one, so that no call replaces another's result."""
+    return output_dir.rstrip("/") if output_dir else fresh_location(spark, job)
 
 
 def fresh_location(spark: SparkSession, job: str) -> str:
