@@ -64,6 +64,10 @@ class ToxicityModel:
         """What each word adds to a filter at each offset, so that scoring only looks up and adds."""
         return [[self.embeddings @ part for part in weights] for weights in self.filters]
 
+    def scoring_tables(self) -> list[np.ndarray]:
+        """The same with the offsets of each width side by side."""
+        return [np.concatenate(parts, axis=1).astype(np.float32) for parts in self.tables()]
+
 
 def _buckets(block: Block) -> np.ndarray:
     """For every word of a block, the buckets of the word and its beginnings."""
@@ -91,9 +95,30 @@ def _pooled(words: np.ndarray, tables: list[list[np.ndarray]]) -> tuple[np.ndarr
     return np.concatenate(values), np.concatenate(places)
 
 
-def _language(hashes: np.ndarray, marks: list[np.ndarray]) -> int:
-    counts = [np.isin(hashes, words).sum() for words in marks]
-    return int(np.argmax(counts)) if max(counts) else UNKNOWN
+def _odds(model: ToxicityModel, tables: list[np.ndarray], words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Log odds of consecutive texts, before thresholds; ``tables`` hold a width's offsets side by side."""
+    filled = np.flatnonzero(np.diff(offsets))
+    ends = np.repeat(offsets[1:], np.diff(offsets))
+    pooled = np.zeros((len(offsets) - 1, len(WIDTHS) * FILTERS), np.float32)
+    for i, (width, table) in enumerate(zip(WIDTHS, tables)):
+        added = table[words[:, 0]]
+        for k in range(1, words.shape[1]):
+            added += table[words[:, k]]
+        total = added[:, :FILTERS].copy()
+        for j in range(1, width):
+            total[:-j] += added[j:, j * FILTERS:(j + 1) * FILTERS]
+        # Windows that reach past their text count as one in which no filter fires.
+        total[np.arange(len(total)) + width > ends] = 0
+        if len(filled):
+            pooled[filled, i * FILTERS:(i + 1) * FILTERS] = np.maximum(np.maximum.reduceat(total, offsets[filled]), 0)
+    return pooled @ model.output[:-1] + model.output[-1]
+
+
+def _languages(block: Block, marks: list[np.ndarray]) -> np.ndarray:
+    """For every text, the language whose function words it has most of."""
+    sums = [np.append(0, np.cumsum(np.isin(block.hashes, words)))[block.word_offsets] for words in marks]
+    counts = np.diff(np.stack(sums), axis=1)
+    return np.where(counts.max(axis=0) > 0, counts.argmax(axis=0), UNKNOWN)
 
 
 def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
@@ -167,7 +192,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
                 buckets = np.split(_buckets(block), block.word_offsets[1:-1])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([b.ravel() for b in buckets], pa.list_(pa.int32())),
-                     pa.array([_language(block.words_of(i), marks) for i in range(n)], pa.int32()),
+                     pa.array(_languages(block, marks).astype(np.int32)),
                      batch.column(1).slice(block.rows.start, n)], ["words", "language", "label"])
 
     sample = [labelled.where(F.col("label") == k).limit(TRAINING_DOCS).select("text", F.col("label").cast("int").alias("label"))
@@ -183,8 +208,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     order = np.random.default_rng(3).permutation(len(y))
     held, used = order[:len(y) // 5], order[len(y) // 5:]
     model = train([texts[i] for i in used], y[used])
-    tables = model.tables()
-    odds = np.array([_pooled(t, tables)[0] @ model.output[:-1] + model.output[-1] for t in texts])
+    tables = model.scoring_tables()
+    odds = np.concatenate([_odds(model, tables, t, np.array([0, len(t)])) for t in texts])
     language = rows.column(1).to_numpy()
     shared = held if 0 < y[held].sum() < len(held) else order
     model.thresholds[:] = _best_threshold(odds[shared], y[shared])
@@ -209,15 +234,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        tables, marks = own.tables(), [_word_hashes(w) for w in FUNCTION_WORDS.values()]
+        tables, marks = own.scoring_tables(), [_word_hashes(w) for w in FUNCTION_WORDS.values()]
         for batch in batches:
             for block in word_blocks(batch.column(len(kept)), lower=True):
                 n = len(block.offsets) - 1
-                odds, buckets = np.zeros(n), np.split(_buckets(block), block.word_offsets[1:-1])
-                for i in range(n):
-                    words = block.words_of(i)
-                    pooled, _ = _pooled(buckets[i], tables)
-                    odds[i] = pooled @ own.output[:-1] + own.output[-1] - own.thresholds[_language(words, marks)]
+                odds = _odds(own, tables, _buckets(block), block.word_offsets) - own.thresholds[_languages(block, marks)]
                 scores = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
                 part = batch.slice(block.rows.start, n)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
