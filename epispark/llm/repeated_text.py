@@ -2,8 +2,10 @@
 
 Every string of ``LENGTH`` bytes is filed under the smallest hash among the
 short byte groups inside it, so equal strings meet wherever they occur, and the
-strings of neighbouring positions mostly travel as one piece.  Where pieces
-meet, the suffixes that begin like another one are put in suffix order, equal
+strings of neighbouring positions mostly travel as one piece.  Of the texts read
+together, only the first to hold a string sends it, so that a passage in many
+documents reaches its meeting place once per block and not once per document.
+Where pieces meet, the suffixes that begin like another one are put in suffix order, equal
 beginnings by document.  The nearest smaller document before a suffix in that
 order then tells whether ``LENGTH`` bytes or more occur in an earlier document:
 the longest previous factor, cut off at ``LENGTH``.
@@ -20,12 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epispark.llm.rows import column
-from epispark.llm.tokens import BYTE_CODES, buffers, mixed, powers, row_blocks
+from epispark.llm.tokens import BYTE_CODES, buffers, contains, mixed, powers, row_blocks
 from epispark.session import ship_package
 
 LENGTH, GROUP = 50, 12
 # Bytes of text whose pieces share one task's group; the number of groups follows the input.
 BUCKET_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 21
+# Strings put in order at a time.
+SORTED_STRINGS = 1 << 17
+TABLE_BITS = 22
 # Documents without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
 
@@ -43,26 +49,12 @@ def _rolling_min(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def _window_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every ``size`` consecutive bytes."""
+def _window_hashes(data: np.ndarray, size: int, at: np.ndarray | slice) -> np.ndarray:
+    """A 64-bit hash of the ``size`` consecutive bytes at each of the positions."""
     up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * up[:len(data)], out=sums[1:])
-    return mixed((sums[size:] - sums[:-size]) * down[:len(sums) - size])
-
-
-def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start, end and filing hash of the pieces that hold all strings of LENGTH bytes of the texts."""
-    if len(data) < LENGTH:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    least = _rolling_min(_window_hashes(data, GROUP), LENGTH - GROUP + 1)
-    row = np.searchsorted(offsets, np.arange(len(least)), "right") - 1
-    inside = np.arange(len(least)) + LENGTH <= offsets[row + 1]
-    change = np.ones(len(least), bool)
-    change[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1])
-    first = np.flatnonzero(change & inside)
-    ends = np.flatnonzero(inside & np.append(change[1:] | ~inside[1:], True)) + LENGTH
-    return row[first], first, ends, least[first]
+    return mixed((sums[size:][at] - sums[:-size][at]) * down[:len(sums) - size][at])
 
 
 def _repeated_starts(docs: np.ndarray, strings: np.ndarray) -> np.ndarray:
@@ -78,7 +70,63 @@ def _repeated_starts(docs: np.ndarray, strings: np.ndarray) -> np.ndarray:
     return out
 
 
-def _spans_of(payloads: Iterator[bytes]) -> pd.DataFrame:
+def _repeats(data: np.ndarray, at: np.ndarray, owner: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which of the strings that start at ``at`` an earlier document holds too; ``docs[owner]`` are their documents."""
+    hashes = _window_hashes(data, LENGTH, at)
+    ranked = np.sort(hashes)
+    again = ranked[1:][ranked[1:] == ranked[:-1]]
+    # A table of their first bits leaves few others to look up.
+    bits = np.zeros(1 << TABLE_BITS, bool)
+    bits[again >> np.uint64(64 - TABLE_BITS)] = True
+    maybe = np.flatnonzero(bits[hashes >> np.uint64(64 - TABLE_BITS)])
+    maybe = maybe[contains(again, hashes[maybe])]
+    maybe = maybe[np.argsort(hashes[maybe])]
+    ranked = hashes[maybe]
+    found = np.zeros(len(at), bool)
+    # Equal strings have equal hashes, so they are never in different slices.
+    ends = np.append(np.flatnonzero(ranked[1:] != ranked[:-1]) + 1, len(maybe))
+    first = 0
+    while first < len(maybe):
+        last = int(ends[np.searchsorted(ends, min(first + SORTED_STRINGS, len(maybe)))])
+        some = maybe[first:last]
+        strings = np.zeros((len(some), -(-LENGTH // 8) * 8), np.uint8)
+        strings[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at[some]]
+        found[some] = _repeated_starts(docs[owner[some]], strings)
+        first = last
+    return found
+
+
+def _runs(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of every run of consecutive positions."""
+    gap = np.diff(positions) > 1
+    return positions[np.append(True, gap)[:len(positions)]], positions[np.append(gap, True)[:len(positions)]]
+
+
+def pieces(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Split the strings of LENGTH bytes of some texts into those to send and those known to be repeated.
+
+    Returns row, start, end and filing hash of the pieces to send, then row,
+    start and end of the spans that an earlier one of these texts holds.
+    """
+    if len(data) < LENGTH:
+        none = np.zeros(0, np.int64)
+        return none, none, none, np.zeros(0, np.uint64), none, none, none
+    least = _rolling_min(_window_hashes(data, GROUP, slice(None)), LENGTH - GROUP + 1)
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(least)]
+    sent = np.arange(len(least)) + LENGTH <= offsets[row + 1]
+    at = np.flatnonzero(sent)
+    known = at[_repeats(data, at, row[at], docs)]
+    sent[known] = False
+    change = np.ones(len(least), bool)
+    change[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1]) | ~sent[:-1]
+    first = np.flatnonzero(change & sent)
+    ends = np.flatnonzero(sent & np.append(change[1:] | ~sent[1:], True)) + LENGTH
+    start, last = _runs(known)
+    return row[first], first, ends, least[first], row[start], start, last + LENGTH
+
+
+def _spans_of(payloads: Iterator[bytes], known: Iterator[bytes]) -> pd.DataFrame:
+    """Repeated spans among the pieces that meet here, and the ``known`` ones that came along."""
     columns: list[list[np.ndarray]] = [[], [], [], [], []]
     for payload in payloads:
         size, n = (int(x) for x in np.frombuffer(payload, "<i8", 2))
@@ -88,27 +136,18 @@ def _spans_of(payloads: Iterator[bytes]) -> pd.DataFrame:
             columns[i].append(np.frombuffer(raw, "<i4", n, 8 * n + 4 * n * (i - 1)))
         columns[4].append(np.frombuffer(raw, np.uint8, -1, 20 * n))
     doc, mark, start, sizes, data = [np.concatenate(c) for c in columns]
-    counts = sizes.astype(np.int64) - LENGTH + 1
-    owner = np.repeat(np.arange(len(doc)), counts)
-    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = (np.cumsum(sizes, dtype=np.int64) - sizes)[owner] + within
-    hashes = _window_hashes(data, LENGTH)[at]
-    ranked = np.sort(hashes)
-    again = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
-    maybe = np.flatnonzero(again[np.minimum(np.searchsorted(again, hashes), len(again) - 1)] == hashes) if len(again) else []
-    found = np.zeros(len(owner), bool)
-    if len(maybe):
-        strings = np.zeros((len(maybe), -(-LENGTH // 8) * 8), np.uint8)
-        strings[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at[maybe]]
-        found[maybe] = _repeated_starts(doc[owner[maybe]], strings)
-    # Neighbouring strings of one piece make one span.
-    hit = np.flatnonzero(found)
-    new = np.ones(len(hit), bool)
-    new[1:] = (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)
-    first, last = hit[new], hit[np.append(new[1:], True)] if len(hit) else hit
-    own = owner[first]
-    return pd.DataFrame({"doc": doc[own], "mark": mark[own], "from": start[own] + within[first],
-                         "to": start[own] + within[last] + LENGTH})
+    spans = [np.frombuffer(k, "<i8").reshape(4, -1) for k in known if k]
+    if len(data):
+        counts = sizes.astype(np.int64) - LENGTH + 1
+        owner = np.repeat(np.arange(len(doc)), counts)
+        within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = (np.cumsum(sizes, dtype=np.int64) - sizes)[owner] + within
+        # Pieces lie end to end, so positions of different ones never touch.
+        first, last = _runs(at[_repeats(data, at, owner, doc)])
+        own = owner[np.searchsorted(at, first)]
+        ahead = start[own] - (np.cumsum(sizes, dtype=np.int64) - sizes)[own]
+        spans.append(np.stack([doc[own], mark[own], first + ahead, last + ahead + LENGTH]))
+    return pd.DataFrame(np.concatenate(spans, axis=1).T if spans else np.zeros((0, 4), np.int64), columns=["doc", "mark", "from", "to"])
 
 
 def repeated_spans(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -121,31 +160,35 @@ def repeated_spans(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             data, offsets = buffers(batch.column(2))
             ids = batch.column(0).fill_null(NO_ID).to_numpy()
             marks = batch.column(1).to_numpy()
-            for rows in row_blocks(offsets, 2 << 20):
+            for rows in row_blocks(offsets, BLOCK_BYTES):
                 own = offsets[rows.start:rows.stop + 1]
                 part, own = data[own[0]:own[-1]], own - own[0]
-                row, start, end, key = pieces(part, own)
+                row, start, end, key, known_row, known_start, known_end = pieces(part, own, ids[rows])
                 bucket = (mixed(key) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                made: list[tuple[int, bytes]] = []
-                for group in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                    if not len(group):
-                        continue
+                groups = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+                made: list[tuple[int, bytes, bytes]] = []
+                # Known spans go along with one of the groups, a different one for each block.
+                carrier = int(ids[rows.start]) % len(groups)
+                known = np.stack([ids[rows][known_row], marks[rows][known_row], known_start - own[known_row],
+                                  known_end - own[known_row]]).astype("<i8").tobytes()
+                for i, group in enumerate(groups):
                     # Column by column, ids as steps: a quarter of the bytes of plain rows once compressed.
                     raw = b"".join([np.diff(ids[rows][row[group]], prepend=0).astype("<i8").tobytes(),
                                     marks[rows][row[group]].astype("<i4").tobytes(),
                                     (start[group] - own[row[group]]).astype("<i4").tobytes(),
                                     (end[group] - start[group]).astype("<i4").tobytes(),
                                     *[part[a:b].tobytes() for a, b in zip(start[group], end[group])]])
-                    made.append((int(bucket[group[0]]), np.array([len(raw), len(group)], "<i8").tobytes() + _compressed(raw)))
-                yield pa.RecordBatch.from_arrays([pa.array([m[0] for m in made], pa.int64()), pa.array([m[1] for m in made], pa.binary())],
-                                                 ["bucket", "payload"])
+                    made.append((int(bucket[group[0]]) if len(group) else 0,
+                                 np.array([len(raw), len(group)], "<i8").tobytes() + _compressed(raw), known if i == carrier else b""))
+                yield pa.RecordBatch.from_arrays([pa.array([m[0] for m in made], pa.int64()), pa.array([m[1] for m in made], pa.binary()),
+                                                  pa.array([m[2] for m in made], pa.binary())], ["bucket", "payload", "known"])
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        return _spans_of(group["payload"])
+        return _spans_of(group["payload"], group["known"])
 
     return (docs.select(column(doc_id).cast("long"), F.hash(column(text)), column(text))
-            .mapInArrow(deal, "bucket long, payload binary")
+            .mapInArrow(deal, "bucket long, payload binary, known binary")
             .groupBy("bucket").applyInPandas(meet, "doc long, mark int, `from` long, `to` long"))
 
 

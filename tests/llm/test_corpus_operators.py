@@ -148,6 +148,23 @@ def test_quality_separates_and_keeps_trusted(spark):
         (6, 7, 1, 1, 0, False), (0, 0, 0, 0, 0, False)]
 
 
+def test_repeated_text_within_and_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BLOCK_BYTES", 700)
+    monkeypatch.setattr(repeated_text, "SORTED_STRINGS", 5)
+    shared = prose(70, 15)
+    rows = [(i * 7 % 40, f"{prose(i, 5)} {shared} {prose(i % 3, 20)} {i}") for i in range(40)]
+    test_repeated_text(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2))
+
+
+def test_toxicity_of_joined_texts_equals_that_of_each():
+    rng = np.random.default_rng(0)
+    model = toxicity.train([], np.zeros(0))
+    texts = [rng.integers(0, toxicity.BUCKETS, (n, 4)) for n in (0, 3, 0, 1, 2, 40, 0)]
+    one_by_one = [toxicity._pooled(t, model.tables())[0] @ model.output[:-1] + model.output[-1] for t in texts]
+    joined = toxicity._odds(model, model.scoring_tables(), np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+    assert np.allclose(joined, one_by_one, atol=1e-5)
+
+
 def test_toxicity_on_unseen_documents(spark):
     # Invented marker words stand for insults.
     rows = [(i, prose(i, 60) + (f" grmpf{WORDS[i % 18]} " if i % 3 == 0 else " ") + prose(i + 999, 20), int(i % 3 == 0)) for i in range(600)]
