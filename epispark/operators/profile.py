@@ -1,7 +1,7 @@
 """Quality profile of the tidy fact table.
 
 All figures are single-pass partial aggregations over the whole table; the
-only per-value state is the exact median's count-per-distinct-value map.
+exact median is taken over a count per distinct value.
 """
 
 from __future__ import annotations
@@ -57,13 +57,17 @@ def unknown_stats(tidy: DataFrame) -> DataFrame:
 
 def value_profile(tidy: DataFrame) -> DataFrame:
     """Min, max, mean, exact median, zero count and null count of ``value``."""
-    v = F.col("value")
-    return tidy.agg(
+    v, n = F.col("value"), F.col("n")
+    counted = tidy.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+
+    def rows(condition):
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("bigint")
+
+    return counted.agg(
         F.min(v).cast("bigint").alias("min_value"), F.max(v).cast("bigint").alias("max_value"),
-        F.avg(v.cast("double")).alias("mean_value"),
-        F.percentile(v, F.lit(0.5)).cast("double").alias("median_value"),
-        F.count_if(v == 0).cast("bigint").alias("n_zero"),
-        F.count_if(v.isNull()).cast("bigint").alias("n_null"))
+        F.try_divide(F.sum(v.cast("double") * n), rows(v.isNotNull())).alias("mean_value"),
+        F.percentile(v, F.lit(0.5), n).cast("double").alias("median_value"),
+        rows(v == 0).alias("n_zero"), rows(v.isNull()).alias("n_null"))
 
 
 def weekly_stats(tidy: DataFrame) -> DataFrame:

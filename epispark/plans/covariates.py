@@ -14,6 +14,7 @@ from epispark.operators.asof import asof_nearest
 from epispark.operators.panels import prefectural_rows, select_keys
 from epispark.operators.resample import weekly_from_daily
 from epispark.operators.stats import exact_avg, pearson
+from epispark.plans.ingest import bulletin_ingest
 from epispark.plans.trends import national
 from epispark.session import fresh_location
 from epispark.sources import payloads as payload_source
@@ -222,6 +223,23 @@ def covariate_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     cases = (prefectural_rows(tidy).repartition("prefecture", "start_date").distinct()
              .select("disease", "prefecture", F.col("start_date").alias("date"),
                      F.col("value").cast("double").alias("reported_cases")))
+    return with_covariates(spark, tables_dir, cases)
+
+
+def bulletin_panel(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The covariate panel straight from the landed bulletins, with New Year dates repaired.
+
+    Stores the tidy table and the quarantine as ``bulletin_ingest`` does.  Where
+    rows share disease, place and date, the largest value counts.
+    """
+    tidy = bulletin_ingest(spark, tables_dir, output_dir, fix_rollover=True)
+    cases = (prefectural_rows(tidy).groupBy("disease", "prefecture", F.col("start_date").alias("date"))
+             .agg(F.max("value").cast("double").alias("reported_cases")))
+    return with_covariates(spark, tables_dir, cases)
+
+
+def with_covariates(spark: SparkSession, tables_dir: str, cases: DataFrame) -> DataFrame:
+    """Case rows (disease, prefecture, date, reported_cases) with the weather and search interest of their week."""
     weather = (weekly_weather(spark, tables_dir).groupBy("prefecture", "date")
                .agg(exact_avg("temperature").alias("temperature"),
                     exact_avg("humidity").alias("humidity"),

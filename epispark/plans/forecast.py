@@ -10,6 +10,7 @@ from epispark import tables
 from epispark.operators.tensors import channel_patches as patch_expr
 from epispark.operators.tensors import layer_norm_steps, linear_score
 from epispark.operators.timeseries import trailing_windows
+from epispark.plans.features import FEATURE_TABLE_SQL as _FEATURES_SQL
 from epispark.plans.features import feature_frame
 from epispark.session import output_location
 
@@ -124,13 +125,35 @@ def batch_forecast(spark: SparkSession, tables_dir: str, disease: str = DEFAULT_
     return spark.read.schema(FORECAST_SCHEMA).parquet(out).where("scored").drop("scored")
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str, disease: str = DEFAULT_DISEASE) -> DataFrame:
+    """Errors of the stored models against later reports, and of repeating the last count.
+
+    One row per prefecture code and horizon with a forecast whose target week was
+    reported.  ``skill`` is the share of the naive error that the model saves,
+    null when the naive forecast was never wrong.  Where a place reported a week
+    more than once, the largest count is taken.
+    """
+    reported = (feature_frame(spark, tables_dir).where(F.col("disease") == disease)
+                .join(tables.places(spark, tables_dir).select("prefecture", "prefecture_code"), "prefecture")
+                .groupBy("prefecture_code", "date").agg(F.max("reported_cases").alias("cases")))
+    later = reported.select("prefecture_code", F.col("date").alias("target"), F.col("cases").alias("actual"))
+    at_origin = reported.select("prefecture_code", F.col("date").alias("origin"), F.col("cases").alias("naive"))
+    matched = (batch_forecast(spark, tables_dir, disease)
+               .withColumn("target", F.date_add("origin", 7 * F.col("horizon")))
+               .join(later, ["prefecture_code", "target"]).join(at_origin, ["prefecture_code", "origin"]))
+    error = F.col("forecast") - F.col("actual")
+    return (matched.groupBy("prefecture_code", "horizon")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+                 F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae"))
+            .withColumn("skill", F.when(F.col("naive_mae") != 0, 1 - F.try_divide("mae", "naive_mae"))))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
 def _windows_sql() -> str:
-    from epispark.plans.features import FEATURE_TABLE_SQL
     feats = ", ".join(MODEL_FEATURES)
     return f"""
-WITH f AS (SELECT * FROM ({FEATURE_TABLE_SQL}) WHERE disease = '{DEFAULT_DISEASE}'),
+WITH f AS (SELECT * FROM ({_FEATURES_SQL}) WHERE disease = '{DEFAULT_DISEASE}'),
 c AS (SELECT pl.prefecture_code, f.* FROM f JOIN places pl ON pl.prefecture = f.prefecture),
 w AS (SELECT prefecture_code, date AS origin,
              list([{feats}]) OVER (PARTITION BY prefecture_code ORDER BY date, reported_cases
@@ -193,3 +216,16 @@ SELECT w.prefecture_code, w.origin, w.horizon,
                                         lambda i: flatten(w.x)[i + 1] * m.weights[i + 1])) AS forecast
 FROM w JOIN m ON m.prefecture_code = w.prefecture_code AND m.horizon = w.horizon
 """
+
+FORECAST_BACKTEST_SQL = f"""
+WITH r AS (SELECT pl.prefecture_code, f.date, max(f.reported_cases) AS cases
+           FROM ({_FEATURES_SQL}) f JOIN places pl ON pl.prefecture = f.prefecture
+           WHERE f.disease = '{DEFAULT_DISEASE}' GROUP BY ALL),
+e AS (SELECT b.prefecture_code, b.horizon, b.forecast - a.cases AS e, abs(o.cases - a.cases) AS naive
+      FROM ({BATCH_FORECAST_SQL}) b
+      JOIN r a ON a.prefecture_code = b.prefecture_code AND a.date = b.origin + 7 * b.horizon
+      JOIN r o ON o.prefecture_code = b.prefecture_code AND o.date = b.origin)
+SELECT prefecture_code, horizon, count(*) AS n, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse, avg(naive) AS naive_mae,
+       CASE WHEN avg(naive) <> 0 THEN 1 - avg(abs(e)) / avg(naive) END AS skill
+FROM e GROUP BY ALL
+"""

@@ -66,14 +66,15 @@ def ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return convert_bulletins(_bulletin_files(spark, tables_dir))[1]
 
 
-def bulletin_ingest(spark: SparkSession, tables_dir: str,
-                    output_dir: str | None = None) -> DataFrame:
+def bulletin_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                    fill_headers: bool = False, fix_rollover: bool = False) -> DataFrame:
     """Convert every landed bulletin into the tidy table and store it.
 
     Writes ``<out>/tidy`` (Parquet, one folder per year, replaced) and
     ``<out>/quarantine`` (path, error).  Fails when there is no file or no
     file that converts.  The per-file parse is persisted so both outputs come
-    from one decoding pass; lost blocks are recomputed from the source.
+    from one decoding pass; lost blocks are recomputed from the source.  For
+    ``fill_headers`` and ``fix_rollover`` see ``bulletin.unpivot``.
     """
     out = output_location(spark, "bulletin_ingest", output_dir)
     files = _bulletin_files(spark, tables_dir)
@@ -84,13 +85,20 @@ def bulletin_ingest(spark: SparkSession, tables_dir: str,
     try:
         if parsed.where(F.col("reject").isNull()).select("path").isEmpty():
             raise ValueError("no bulletin file could be converted")
-        write_parquet(bulletin.unpivot(parsed, ["path"]), f"{out}/tidy", partition_by=["year"])
+        tidy = bulletin.unpivot(parsed, ["path"], fill_headers=fill_headers, fix_rollover=fix_rollover)
+        write_parquet(tidy, f"{out}/tidy", partition_by=["year"])
         write_parquet(bulletin.rejected(parsed, ["path"]), f"{out}/quarantine")
     finally:
         parsed.unpersist()
     return spark.read.parquet(f"{out}/tidy").select(*TIDY_OUTPUT)
 
 
+def ingest_filled_headers(spark: SparkSession, tables_dir: str,
+                          output_dir: str | None = None) -> DataFrame:
+    """``bulletin_ingest`` with blank disease headers carried from the left instead of unknown."""
+    return bulletin_ingest(spark, tables_dir, output_dir, fill_headers=True)
+
+
 def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells that differ between a bulletin's first landing and its latest revision.
 

@@ -47,6 +47,10 @@ def mean_peak_week(spark: SparkSession, tables_dir: str, cutoff_year: int = 2019
     return seasonal.mean_peak_week(season_peaks(spark, tables_dir), cutoff_year)
 
 
+def mean_season_week(spark: SparkSession, tables_dir: str, cutoff_year: int = 2019) -> DataFrame:
+    return seasonal.mean_season_week(season_peaks(spark, tables_dir), cutoff_year)
+
+
 def largest_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasonal.largest_season(season_peaks(spark, tables_dir))
 
@@ -194,3 +198,9 @@ SELECT disease,
                          ORDER BY end_date, week)) AS VARCHAR) AS json
 FROM ({NATIONAL_ROWS_SQL}) GROUP BY disease
 """
+
+MEAN_SEASON_WEEK_SQL = f"""
+SELECT disease, avg(CASE WHEN peak_week >= 40 THEN peak_week - 39 ELSE peak_week + 14 END) AS mean_season_week,
+       count(*) AS n_seasons
+FROM ({SEASON_PEAKS_SQL}) WHERE CAST(left(season, 4) AS INTEGER) < 2019 GROUP BY disease
+"""
