@@ -175,11 +175,12 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, doc_id: str, tex
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``mark`` (a hash of the text), ``n_shingles`` and ``component_id``.
+    """One row per document: ``doc_id``, ``mark`` (a hash of the text), ``n_shingles``, ``component_id`` and ``root``.
 
     Words are runs of characters other than ASCII white space, A-Z as a-z.  Two
     documents link when their shared shingles are at least ``PERCENT`` of all
-    their shingles; ``component_id`` is the smallest id reachable over links.  A
+    their shingles; ``component_id`` is the smallest id reachable over links.
+    ``root`` differs between components even where ids are missing or repeated.  A
     text of fewer words than a shingle is one shingle.  Null, empty and blank
     texts have no shingles and link with nothing.  Repeated rows stay, other
     columns are ignored, and an empty table gives an empty result.
@@ -227,10 +228,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     firsts = (narrow.select("set_id", "first.doc_id").join(roots.toDF("set_id", "root"), "set_id", "left")
               .withColumn("root", F.coalesce("root", "set_id")))
     least = firsts.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    of_set = firsts.join(least, "root").select("set_id", "component_id")
+    of_set = firsts.join(least, "root").select("set_id", "root", "component_id")
     return (profiles.select("doc_id", "mark", "n_shingles", "set_id").join(of_set, "set_id", "left")
             .select("doc_id", "mark", F.col("n_shingles").cast("long").alias("n_shingles"),
-                    F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+                    F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "root"))
 
 
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -240,7 +241,7 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     of one id and text, one stays.
     """
     groups = near_duplicate_groups(docs, doc_id, text)
-    chosen = (groups.where("n_shingles > 0").groupBy("component_id")
+    chosen = (groups.where("n_shingles > 0").groupBy("root")
               .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark")).alias("kept"))
               .select("kept.doc_id", "kept.mark"))
     empty = groups.where("n_shingles = 0").select("doc_id", "mark").distinct()

@@ -82,6 +82,12 @@ def test_near_duplicates(docs):
     assert jaccard_join.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_per_group_with_missing_and_repeated_ids(spark):
+    rows = [(None, prose(21, 40)), (None, prose(22, 40)), (None, prose(22, 40)), (5, prose(23, 40)), (5, prose(24, 40)), (6, prose(24, 40))]
+    kept = jaccard_join.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=key) == sorted([rows[0], rows[1], rows[3], rows[4]], key=key)
+
+
 def test_repeated_text(docs):
     rows = [(10 ** 18 if d is None else d, t.encode()) for d, t in clean(docs)]
     expected = []
