@@ -6,7 +6,7 @@ consecutive words are pooled by their maximum over the whole text, and a
 logistic layer turns the pooled values into a score.  The network is trained in
 numpy on a bounded sample of labelled documents.  The text's own function words
 tell its language, and each language has its own decision threshold, which the
-score is shifted by.
+score is shifted by; all labelled documents outside the sample set it.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from epispark.llm.rows import broadcast_if_small, column, other_columns
 from epispark.llm.tokens import Block, word_blocks
 from epispark.session import ship_package
 
-# At most this many documents of each label are read for training.
-TRAINING_DOCS = 1500
+# About this many documents of each label train the network, and no more than this share of them.
+TRAINING_DOCS, TRAINING_SHARE = 1500, 2 / 3
 BUCKETS, DIMENSIONS = 1 << 15, 8
 WIDTHS, FILTERS = (1, 2, 3), 8
 # Beginnings of words, in bytes, that have embeddings of their own.
@@ -36,6 +36,8 @@ LEAST_DOCUMENTS = 5
 CALIBRATION_DOCS = 15
 # A share of clean documents marked weighs this many times as much as the same share of toxic ones missed.
 ALARM_WEIGHT = 3
+# Log odds are counted in bins over -ODDS_RANGE to ODDS_RANGE.
+ODDS_BINS, ODDS_RANGE = 8000, 40.0
 
 # Frequent function words by language.
 FUNCTION_WORDS = {
@@ -159,29 +161,42 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Toxicit
     return ToxicityModel(params[0], params[1:-1], params[-1], np.zeros(UNKNOWN + 1))
 
 
-def _best_threshold(odds: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap that separates the labels with the fewest errors."""
-    order = np.argsort(odds, kind="stable")
-    odds, labels = odds[order], labels[order]
-    missed = np.concatenate([[0], np.cumsum(labels)]) / max(labels.sum(), 1)
-    alarms = 1 - np.concatenate([[0], np.cumsum(1 - labels)]) / max((1 - labels).sum(), 1)
-    cut = int(np.argmin(missed + ALARM_WEIGHT * alarms))
-    edges = np.concatenate([[odds[0] - 1], odds, [odds[-1] + 1]])
-    return float((edges[cut] + edges[cut + 1]) / 2)
+def _best_threshold(counts: np.ndarray) -> float:
+    """The middle of the gap that separates the labels with the fewest errors; ``counts`` are by label and bin."""
+    below = np.concatenate([[[0], [0]], counts.cumsum(axis=1)], axis=1)
+    clean, missed = below / np.maximum(below[:, -1:], 1)
+    cut = int(np.argmin(missed + ALARM_WEIGHT * (1 - clean)))
+    filled = np.flatnonzero(counts.sum(axis=0))
+    lower, upper = filled[filled < cut], filled[filled >= cut]
+    # Beyond all documents, one unit of log odds is the gap.
+    unit = ODDS_BINS / ODDS_RANGE / 2
+    first = lower[-1] + 1 if len(lower) else upper[0] - unit
+    last = upper[0] if len(upper) else first + unit
+    return float((first + last) / ODDS_BINS - 1) * ODDS_RANGE
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  toxic: str = "toxic") -> ToxicityModel:
-    """Train on up to ``TRAINING_DOCS`` labelled documents of each label.
+    """Train on about ``TRAINING_DOCS`` documents of each label, chosen by a hash of their ids.
 
-    Four fifths of them train the network and the rest set the thresholds.
-    Languages with fewer than ``CALIBRATION_DOCS`` of either label share one.
+    All other labelled documents set the thresholds.  Languages with fewer than
+    ``CALIBRATION_DOCS`` of either label among them share one.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     known = (labels.where(column(doc_id).isNotNull() & column(toxic).isNotNull())
-             .groupBy(column(doc_id).alias("id")).agg(F.max(column(toxic)).alias("label")))
-    labelled = (docs.select(column(doc_id).alias("id"), column(text).alias("text"))
-                .join(broadcast_if_small(known), "id").where("text is not null"))
+             .groupBy(column(doc_id).alias("id")).agg(F.max(column(toxic)).alias("label"))
+             .where("label = 0 or label = 1").withColumn("label", F.col("label").cast("int")))
+    known = broadcast_if_small(known)
+    sizes = {r.label: r["count"] for r in docs.select(column(doc_id).alias("id")).join(known, "id").groupBy("label").count().collect()}
+    # Labels too rare to be divided train the network and set the thresholds.
+    shares = [min(TRAINING_SHARE, TRAINING_DOCS / n) if n >= 2 * CALIBRATION_DOCS else 1 for n in (sizes.get(0, 0), sizes.get(1, 0))]
+    place = F.xxhash64("id")
+    labelled = (docs.select(column(doc_id).alias("id"), column(text).alias("text")).join(known, "id")
+                .where("text is not null")
+                .select("text", "label", place.alias("place"),
+                        (F.pmod(place, F.lit(1 << 30)) < F.when(F.col("label") == 1, int(shares[1] * (1 << 30)))
+                         .otherwise(int(shares[0] * (1 << 30)))).alias("trains")))
     marks = [_word_hashes(w) for w in FUNCTION_WORDS.values()]
 
     # Only hashes of words come to the driver.
@@ -192,31 +207,40 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
                 buckets = np.split(_buckets(block), block.word_offsets[1:-1])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([b.ravel() for b in buckets], pa.list_(pa.int32())),
-                     pa.array(_languages(block, marks).astype(np.int32)),
-                     batch.column(1).slice(block.rows.start, n)], ["words", "language", "label"])
-
-    sample = [labelled.where(F.col("label") == k).limit(TRAINING_DOCS).select("text", F.col("label").cast("int").alias("label"))
-              .mapInArrow(hashed, "words array<int>, language int, label int").toArrow() for k in (1, 0)]
-    rows = pa.concat_tables(sample)
-    texts = [x.values.to_numpy().reshape(-1, 1 + len(BEGINNINGS)) for x in rows.column(0)]
-    y = rows.column(2).to_numpy().astype(float)
+                     *[batch.column(i).slice(block.rows.start, n) for i in (1, 2)]], ["words", "label", "place"])
+
+    # The limit only matters where many rows repeat one id.
+    rows = (labelled.where("trains").limit(4 * TRAINING_DOCS).select("text", "label", "place")
+            .mapInArrow(hashed, "words array<int>, label int, place long").toArrow().sort_by("place"))
+    texts = [x.values.to_numpy().reshape(-1, 1 + len(BEGINNINGS)) for x in rows.column("words")]
+    y = rows.column("label").to_numpy().astype(float)
     if not 0 < y.sum() < len(y):
         model = train([], np.zeros(0))
         model.output[:] = 0
         model.thresholds[:] = 1 if not y.sum() else -1
         return model
-    order = np.random.default_rng(3).permutation(len(y))
-    held, used = order[:len(y) // 5], order[len(y) // 5:]
-    model = train([texts[i] for i in used], y[used])
-    tables = model.scoring_tables()
-    odds = np.concatenate([_odds(model, tables, t, np.array([0, len(t)])) for t in texts])
-    language = rows.column(1).to_numpy()
-    shared = held if 0 < y[held].sum() < len(held) else order
-    model.thresholds[:] = _best_threshold(odds[shared], y[shared])
+    model = train(texts, y)
+    shared = spark.sparkContext.broadcast(model)
+
+    def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = shared.value.scoring_tables()
+        for batch in batches:
+            for block in word_blocks(batch.column(0), lower=True):
+                odds = _odds(shared.value, tables, _buckets(block), block.word_offsets)
+                bins = np.clip((odds / ODDS_RANGE + 1) * ODDS_BINS / 2, 0, ODDS_BINS - 1).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_languages(block, marks).astype(np.int32)), pa.array(bins),
+                     *[batch.column(i).slice(block.rows.start, len(bins)) for i in (1, 2)]], ["language", "bin", "label", "trains"])
+
+    placed = (labelled.select("text", "label", "trains").mapInArrow(binned, "language int, bin int, label int, trains boolean")
+              .groupBy("language", "bin", "label", "trains").count().toPandas())
+    counts = np.zeros((2, UNKNOWN + 1, 2, ODDS_BINS), np.int64)
+    counts[placed["trains"].astype(int), placed["language"], placed["label"], placed["bin"]] = placed["count"]
+    unseen, total = counts[0], counts[0].sum(axis=0)
+    model.thresholds[:] = _best_threshold(total if total.any(axis=1).all() else counts.sum(axis=(0, 1)))
     for k in range(UNKNOWN):
-        own = held[language[held] == k]
-        if min(y[own].sum(), len(own) - y[own].sum()) >= CALIBRATION_DOCS:
-            model.thresholds[k] = _best_threshold(odds[own], y[own])
+        if unseen[k].sum(axis=1).min() >= CALIBRATION_DOCS:
+            model.thresholds[k] = _best_threshold(unseen[k])
     return model
 
 

@@ -182,6 +182,15 @@ def test_toxicity_on_unseen_documents(spark):
     assert len(scored) == 122 and ((unseen.doc_id % 3 == 0) == (unseen.predicted == 1)).mean() > 0.95
 
 
+def test_toxicity_thresholds_of_languages_stored_last(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_DOCS", 60)
+    # Invented marker words stand for insults.
+    rows = [(i, prose(i, 30) + (" the and of " if i < 500 else " der die und ") + "grmpf " * (i % 3 == 0), int(i % 3 == 0)) for i in range(700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)
+    english, german, *_, shared = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs).thresholds
+    assert len({english, german, shared}) == 3
+
+
 def test_page_text(spark):
     page = ("<title>no</title><p>one<p hidden>no<p>two <b>bo</b>ld<ul><li>x<li>y<ol><li>n</ol></ul><table><tr><th>A<th>B<tr><td>long<td>1"
             "</table><script>if (a<b) '</p>'</script><!-- no -->end &amp; 1 < 2")
