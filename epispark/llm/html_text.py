@@ -31,6 +31,13 @@ SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".sp
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "tr": ("tr", "td", "th"),
           "td": ("td", "th"), "th": ("td", "th"), "tbody": ("tr", "td", "th", "thead", "tbody"),
           "thead": ("tr", "td", "th", "tbody"), "tfoot": ("tr", "td", "th", "tbody", "thead")}
+# What a table is made of; text and other elements directly inside these stand before the table.
+TABLE_PARTS = frozenset("table tbody thead tfoot tr".split())
+# Opening one of these in a table closes all up to the nearest of the listed elements.
+TABLE_PLACES = {"td": ("tr", "tbody", "thead", "tfoot"), "th": ("tr", "tbody", "thead", "tfoot"), "tr": ("tbody", "thead", "tfoot"),
+                "tbody": (), "thead": (), "tfoot": (), "caption": (), "colgroup": (), "col": ()}
+# Anything else ends the head of a page.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
 BOUNDARY = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "option": ("select",)}
 
 # Tables nested deeper than this are laid out as plain blocks.
@@ -100,7 +107,10 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The tree of a page; unclosed elements end where HTML implies it, stray end tags are ignored."""
+    """The tree of a page; unclosed elements end where HTML implies it, stray end tags are ignored.
+
+    Rows that HTML implies are added, and what cannot stand in a table moves before it.
+    """
     root = Element("html", {})
     stack = [root]
     open_names: dict[str, int] = {}
@@ -109,16 +119,54 @@ def parse(html: str) -> Element:
         while len(stack) > depth:
             open_names[stack.pop().name] -= 1
 
+    def nearest(names: tuple) -> int:
+        return next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name in names), 0)
+
+    def push(element: Element) -> None:
+        stack.append(element)
+        open_names[element.name] = open_names.get(element.name, 0) + 1
+
+    def add(node: Element | str) -> None:
+        if stack[-1].name in TABLE_PARTS and open_names.get("table"):
+            # An open table is the last child of the element around it.
+            stack[nearest(("table",)) - 1].children.insert(-1, node)
+        else:
+            stack[-1].children.append(node)
+
     for kind, value, attributes in tokens(html):
         if kind == "text":
-            stack[-1].children.append(unescape(value))
+            text = unescape(value)
+            if not _WHITE.fullmatch(text):
+                if stack[-1].name == "head":
+                    close_to(len(stack) - 1)
+                add(text)
+            elif stack[-1].name not in TABLE_PARTS:
+                stack[-1].children.append(text)
         elif kind == "start":
+            if stack[-1].name == "head" and value not in HEAD_PARTS:
+                close_to(len(stack) - 1)
             if value in ("html", "body"):
                 if value == "body" and open_names.get("head"):
                     close_to(max(i for i, e in enumerate(stack) if e.name == "head"))
                 continue
             if value in BLOCKS and open_names.get("p") and value not in ("td", "th", "tr", "tbody", "thead", "tfoot", "caption"):
                 close_to(max(i for i, e in enumerate(stack) if e.name == "p"))
+            if value == "table" and stack[at := nearest(("table", "td", "th", "caption", "template"))].name == "table":
+                close_to(at)
+            if value == "form" and stack[-1].name in TABLE_PARTS:
+                continue
+            if value in TABLE_PLACES and stack[nearest(("table", "template"))].name == "table":
+                close_to(nearest(("table", *TABLE_PLACES[value])) + 1)
+                if value in ("col", "colgroup"):
+                    continue
+                if value in ("td", "th") and stack[-1].name != "tr":
+                    row = Element("tr", {})
+                    stack[-1].children.append(row)
+                    push(row)
+                element = Element(value, attributes)
+                stack[-1].children.append(element)
+                push(element)
+                continue
             if any(open_names.get(x) for x in CLOSES.get(value, ())):
                 stop = BOUNDARY.get(value, ("table",))
                 first = len(stack)
@@ -129,10 +177,9 @@ def parse(html: str) -> Element:
                         first = i
                 close_to(first)
             element = Element(value, attributes)
-            stack[-1].children.append(element)
+            add(element)
             if value not in VOID:
-                stack.append(element)
-                open_names[value] = open_names.get(value, 0) + 1
+                push(element)
         elif open_names.get(value):
             close_to(max(i for i, e in enumerate(stack) if e.name == value))
     return root

@@ -196,4 +196,20 @@ def test_page_text(spark):
             "</table><script>if (a<b) '</p>'</script><!-- no -->end &amp; 1 < 2")
     assert html_text.visible_text(page) == "one\n\ntwo bold\n\n- x\n- y\n  1. n\n\nA     B\nlong  1\n\nend & 1 < 2"
     found = html_text.extract_text(spark.createDataFrame([(1, None), (2, ""), (3, "<table>" * 500 + "x")], "page_id long, html string")).collect()
-    assert [r.text for r in found][:2] == ["", ""]
+    assert [r.text for r in found] == ["", "", "x"]
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<table>loose<tr><td>a<td>b</table>end", "loose\n\na  b\n\nend"),
+    ("<table><td>a<td>b<tr><td>c</table>", "a  b\nc"),
+    ("<table><form><tr><td>a</td></tr><tr><td>b</td></tr></form></table>", "a\nb"),
+    ("<table><colgroup><col><col><tr><td>a<td>b</table>", "a  b"),
+    ("<table><colgroup><col><tbody><tr><td>a<td>b</table>", "a  b"),
+    ("<table><tr><b>x</b> y<td>a<tbody><i>z<tr><td>c</table>", "x yz\n\na\nc"),
+    ("<table><tr><td>a<table><tr><td>in</table>b<td>c</table>", "a in b  c"),
+    ("<table><caption>top<tr><td>a</table>", "top\na"),
+    ("<html><head><title>no</title><meta charset=utf-8><p>one<p>two", "one\n\ntwo"),
+    ("<head><style>no</style> plain <b>text", "plain text"),
+])
+def test_page_text_where_tags_are_left_out(page, text):
+    assert html_text.visible_text(page) == text
