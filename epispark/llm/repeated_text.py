@@ -5,10 +5,10 @@ short byte groups inside it, so equal strings meet wherever they occur, and the
 strings of neighbouring positions mostly travel as one piece.  Of the texts read
 together, only the first to hold a string sends it, so that a passage in many
 documents reaches its meeting place once per block and not once per document.
-Where pieces meet, the suffixes that begin like another one are put in suffix order, equal
-beginnings by document.  The nearest smaller document before a suffix in that
-order then tells whether ``LENGTH`` bytes or more occur in an earlier document:
-the longest previous factor, cut off at ``LENGTH``.
+Where pieces meet, the strings of ``LENGTH`` bytes that share a hash are sorted,
+equal ones by document.  The first document of each run of equal strings holds
+the first copy, and the others lose theirs.  How far a match reaches beyond
+``LENGTH`` is not computed: a longer one is a row of overlapping strings.
 """
 
 from __future__ import annotations
