@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epispark.llm import (decontamination, html_text, jaccard_join, mixing, personal_data, quality,
-                          repeated_text, toxicity, url_rules)
+                          repeated_text, token_alignment, toxicity, url_rules, vector_search)
 from epispark.tables import read_table
 
 
@@ -67,3 +67,16 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_text.remove_repeated_text(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
                                                            F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies align in every document; TOKENIZER_DIR names their folder."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    names = {"n_first": "n_a", "n_second": "n_b"}
+    return token_alignment.align_tokenizers(docs).withColumnsRenamed(names)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest_neighbours(vectors, "id % 100 = 0")
