@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +39,10 @@ REACH, TRIALS = 0.97, 500
 # The graph is followed this much farther than asked, as the way to a list may lead around.
 SEARCH_SLACK = 1.15
 BATCH = 512
-# Most queries and vectors that meet in one task's group.
-QUERY_TILE, LIST_TILE = 1024, 8192
+# Lists are dealt to shards, each of which gives a query's nearest once, whatever number of its lists the query visits.
+SHARDS = 16
+# Most queries, and most bytes of vectors, that meet in one task's group.
+QUERY_TILE, TILE_BYTES = 1024, 16 << 20
 
 
 @dataclass(frozen=True)
@@ -133,7 +136,7 @@ def home_lists(index: ListIndex, vectors: np.ndarray) -> tuple[np.ndarray, np.nd
 def fit_lists(sample: np.ndarray, lists: int, neighbours: int) -> ListIndex:
     """Lists for about this many equal parts, and the ratio at which sampled queries reach their neighbours."""
     centroids = balanced_centroids(sample, lists)
-    index = ListIndex(centroids, centroid_graph(centroids), np.inf)
+    index = ListIndex(centroids, centroid_graph(centroids), 1.0)
     trials = sample[:TRIALS]
     far = squared_distances(trials, sample)
     far[np.arange(len(trials)), np.arange(len(trials))] = np.inf
@@ -154,36 +157,60 @@ def _vectors(values: pa.Array) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1).astype(float)
 
 
-def _filed(points: DataFrame, index, visiting: bool) -> DataFrame:
-    """Points (id, vector) under each list that holds them or, when visiting, that they must look into."""
+def _filed(points: DataFrame, index: Broadcast, shards: int) -> DataFrame:
+    """Points (id, vector) under each list that holds them."""
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = index.value
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH):
                 part = batch.slice(start, BATCH)
-                vectors = _vectors(part.column(1))
-                row, home = np.nonzero(np.isfinite(close_lists(lists, vectors, lists.ratio))) if visiting else home_lists(lists, vectors)
-                yield pa.RecordBatch.from_arrays([pa.array(home, pa.int32()), *part.take(pa.array(row)).columns], ["list", "id", "vector"])
+                row, home = home_lists(index.value, _vectors(part.column(1)))
+                yield pa.RecordBatch.from_arrays([pa.array(home % shards, pa.int32()), pa.array(home, pa.int32()),
+                                                  *part.take(pa.array(row)).columns], ["shard", "list", "id", "vector"])
 
-    return points.mapInArrow(file, f"list int, id long, vector {points.schema['vector'].dataType.simpleString()}")
+    return points.mapInArrow(file, f"shard int, list int, id long, vector {points.schema['vector'].dataType.simpleString()}")
+
+
+def _visits(queries: DataFrame, index: Broadcast, shards: int) -> DataFrame:
+    """Queries (id, vector) with the lists that they look into, one row for each shard that has any."""
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH):
+                part = batch.slice(start, BATCH)
+                row, home = np.nonzero(np.isfinite(close_lists(index.value, _vectors(part.column(1)), index.value.ratio)))
+                order = np.lexsort((home % shards, row))
+                row, home = row[order], home[order]
+                group = row * shards + home % shards
+                first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(home)), pa.int32()), pa.array(home, pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(home[first] % shards, pa.int32()), lists, *part.take(pa.array(row[first])).columns],
+                                                 ["shard", "lists", "id", "vector"])
+
+    return queries.mapInArrow(visit, f"shard int, lists array<int>, id long, vector {queries.schema['vector'].dataType.simpleString()}")
 
 
 def _nearest_in_tile(queries: pd.DataFrame, points: pd.DataFrame, neighbours: int) -> pd.DataFrame:
-    """The nearest points of every query in one tile, its own id left out, with exact distances."""
-    if not len(queries) or not len(points):
-        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-    a, b = (np.stack(t["vector"].to_numpy()).astype(float) for t in (queries, points))
-    a_id, b_id = queries["id"].to_numpy(), points["id"].to_numpy()
-    far = squared_distances(a, b)
-    far[a_id[:, None] == b_id] = np.inf
-    last = np.partition(far, min(neighbours, len(b)) - 1, axis=1)[:, min(neighbours, len(b)) - 1]
-    # The rounding of the fast distances must not decide between near ties.
-    slack = 1e-12 * ((a * a).sum(axis=1) + (b * b).sum(axis=1).max())
-    row, at = np.nonzero((far <= (last + slack)[:, None]) & np.isfinite(far))
-    score = np.concatenate([np.zeros(0), *[np.sqrt(((a[row[i:i + BATCH * 16]] - b[at[i:i + BATCH * 16]]) ** 2).sum(axis=1))
-                                           for i in range(0, len(row), BATCH * 16)]])
-    found = pd.DataFrame({"query_id": a_id[row], "vec_id": b_id[at], "score": score})
-    return found.sort_values(["query_id", "score", "vec_id"]).groupby("query_id").head(neighbours)
+    """Of the points in the lists that each query visits here, the nearest ones but its own id, with exact distances."""
+    found = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
+    if len(queries) and len(points):
+        all_a, all_b = (np.stack(t["vector"].to_numpy()).astype(float) for t in (queries, points))
+        visited = np.concatenate(queries["lists"].to_numpy())
+        visitor = np.repeat(np.arange(len(queries)), queries["lists"].map(len))
+        a_ids, b_ids = queries["id"].to_numpy(), points["id"].to_numpy()
+        for name, members in points.groupby("list").indices.items():
+            visitors = visitor[visited == name]
+            if not len(visitors):
+                continue
+            a, b, a_id, b_id = all_a[visitors], all_b[members], a_ids[visitors], b_ids[members]
+            far = squared_distances(a, b)
+            far[a_id[:, None] == b_id] = np.inf
+            last = np.partition(far, min(neighbours, len(b)) - 1, axis=1)[:, min(neighbours, len(b)) - 1]
+            # The rounding of the fast distances must not decide between near ties.
+            slack = 1e-12 * ((a * a).sum(axis=1) + (b * b).sum(axis=1).max())
+            row, at = np.nonzero((far <= (last + slack)[:, None]) & np.isfinite(far))
+            score = np.sqrt(((a[row] - b[at]) ** 2).sum(axis=1))
+            found.append(pd.DataFrame({"query_id": a_id[row], "vec_id": b_id[at], "score": score}))
+    best = pd.concat(found).drop_duplicates().sort_values(["query_id", "score", "vec_id"])
+    return best.groupby("query_id").head(neighbours)
 
 
 def usable_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -205,7 +232,7 @@ def nearest_neighbours(table: DataFrame, is_query, vec_id: str = "vec_id", vecto
     usable vectors gives none.
 
     Of many equal vectors only the smallest ids can be among the nearest, so no
-    more than those are filed, and long lists are cut into tiles.
+    more than those are filed, and large shards are cut into tiles.
     """
     spark = table.sparkSession
     ship_package(spark)
@@ -222,18 +249,21 @@ def nearest_neighbours(table: DataFrame, is_query, vec_id: str = "vec_id", vecto
     lists = max(min(total // LIST_SIZE, len(sample) // SAMPLES_PER_LIST), 1)
     index = spark.sparkContext.broadcast(fit_lists(_vectors(sample), lists, neighbours))
 
+    tile = max(TILE_BYTES // (8 * size), 1)
+    shards = min(max(SHARDS, total // tile), len(index.value.centroids))
+
     same = Window.partitionBy("vector").orderBy("id")
     distinct = points.distinct().withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= neighbours + 1).drop("copy")
-    filed = _filed(distinct, index, visiting=False)
-    visits = _filed(points.where(is_query).distinct(), index, visiting=True)
-    tiles = (filed.groupBy("list").agg(F.ceil(F.count("*") / LIST_TILE).cast("int").alias("blocks"))
-             .join(visits.groupBy("list").agg(F.ceil(F.count("*") / QUERY_TILE).cast("int").alias("chunks")), "list"))
+    filed = _filed(distinct, index, shards)
+    visits = _visits(points.where(is_query).distinct(), index, shards)
+    tiles = (filed.groupBy("shard").agg(F.ceil(F.count("*") / tile).cast("int").alias("blocks"))
+             .join(visits.groupBy("shard").agg(F.ceil(F.count("*") / QUERY_TILE).cast("int").alias("chunks")), "shard"))
     tiles = broadcast_if_small(tiles.checkpoint())
     part = lambda of: F.pmod(F.hash("id"), F.col(of))
     copies = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
-    left = visits.join(tiles, "list").select("list", part("chunks").alias("chunk"), copies("blocks").alias("block"), "id", "vector")
-    right = filed.join(tiles, "list").select("list", copies("chunks").alias("chunk"), part("blocks").alias("block"), "id", "vector")
-    keys = ["list", "chunk", "block"]
+    left = visits.join(tiles, "shard").select("shard", part("chunks").alias("chunk"), copies("blocks").alias("block"), "id", "vector", "lists")
+    right = filed.join(tiles, "shard").select("shard", copies("chunks").alias("chunk"), part("blocks").alias("block"), "id", "vector", "list")
+    keys = ["shard", "chunk", "block"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
         lambda a, b: _nearest_in_tile(a, b, neighbours), "query_id long, vec_id long, score double")
     # A vector found in several lists has one rank.

@@ -43,7 +43,7 @@ def test_small_and_odd_tables_are_exact(spark):
 @pytest.mark.parametrize("spread", [0.05, 1.0])
 def test_recall_and_exact_scores_with_many_lists_and_tiles(spark, monkeypatch, spread):
     monkeypatch.setattr(vector_search, "LIST_SIZE", 30)
-    monkeypatch.setattr(vector_search, "LIST_TILE", 50)
+    monkeypatch.setattr(vector_search, "TILE_BYTES", 8 * 16 * 50)
     monkeypatch.setattr(vector_search, "QUERY_TILE", 5)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 16))
