@@ -40,6 +40,8 @@ PENDING_PAIRS = 1 << 21
 # Pair counts of up to this many bytes are given to every executor; more are joined.
 SHARED_BYTES = 96 << 20
 IDS = T.ArrayType(T.IntegerType())
+# Small row groups, as a task holds one in memory.
+STORED_AS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 RESULTS = ("n_first", "n_second", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
@@ -112,26 +114,33 @@ def _token_sizes(files: Vocabularies) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.array([len(t) for t in table], np.int64) for table in (made.first_bytes, made.second_bytes))
 
 
+def _id_type(files: Vocabularies) -> type:
+    """The smallest numbers that hold all ids."""
+    return np.uint16 if max(map(len, _token_sizes(files))) <= 1 << 16 else np.uint32
+
+
 def encode_with_both(docs: DataFrame, files: Broadcast, text: str = "text") -> DataFrame:
     """Replace the text by ``first_ids`` and ``second_ids``, its tokens under both vocabularies.
 
+    Ids are packed as 16-bit numbers, or 32-bit ones for large vocabularies,
+    which takes less room than arrays; ``aligned_groups`` gives them as such.
     Null and empty texts, and those that a tokenizer changes, have no tokens.
     Whole texts are encoded; other columns and repeated rows stay.
     """
     kept = other_columns(docs, [text, "first_ids", "second_ids"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = _encoders(files.value)
+        made, kind = _encoders(files.value), _id_type(files.value)
         for batch in batches:
             texts = batch.column(len(kept))
             for rows in row_blocks(buffers(texts)[1], BLOCK_BYTES):
                 pairs = [made.both(t) if t else ([], []) for t in texts[rows.start:rows.stop].to_pylist()]
-                lists = [pa.array([p[i] for p in pairs], pa.list_(pa.int32())) for i in (0, 1)]
+                lists = [pa.array([np.array(p[i], kind).tobytes() for p in pairs], pa.binary()) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays([*batch.slice(rows.start, len(pairs)).columns[:-1], *lists],
                                                  [*batch.schema.names[:-1], "first_ids", "second_ids"])
 
     rows = docs.select(*[column(c).alias(f"c{i}") for i, c in enumerate(kept)], column(text).alias("body"))
-    schema = rows.drop("body").schema.add("first_ids", IDS).add("second_ids", IDS)
+    schema = rows.drop("body").schema.add("first_ids", "binary").add("second_ids", "binary")
     return rows.mapInArrow(encode, schema).toDF(*kept, "first_ids", "second_ids")
 
 
@@ -215,13 +224,17 @@ class Matched(NamedTuple):
     found: Overlaps
 
 
-def _lists(values: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    offsets = values.offsets.to_numpy().astype(np.int64)
-    return values.values.to_numpy()[offsets[0]:offsets[-1]], offsets - offsets[0]
+def _unpacked(ids: pa.BinaryArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column, and where each row's begin and end."""
+    _, offsets, data = ids.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[ids.offset:ids.offset + len(ids) + 1].astype(np.int64)
+    size = np.dtype(kind).itemsize
+    values = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data is not None else np.zeros(0, np.uint8)
+    return values.view(kind), (offsets - offsets[0]) // size
 
 
-def _matched(first: pa.ListArray, second: pa.ListArray, files: Vocabularies) -> Iterator[Matched]:
-    (a, a_of), (b, b_of) = _lists(first), _lists(second)
+def _matched(first: pa.BinaryArray, second: pa.BinaryArray, files: Vocabularies) -> Iterator[Matched]:
+    (a, a_of), (b, b_of) = (_unpacked(ids, _id_type(files)) for ids in (first, second))
     sizes = _token_sizes(files)
     for rows in row_blocks(a_of, BLOCK_BYTES // 4):
         own_a, own_b = a_of[rows.start:rows.stop + 1], b_of[rows.start:rows.stop + 1]
@@ -303,7 +316,7 @@ def aligned_groups(encoded: DataFrame, files: Broadcast) -> DataFrame:
         for batch in batches:
             for block in _matched(*batch.columns[-2:], files.value):
                 found = block.found
-                sides = [pa.ListArray.from_arrays(pa.array(np.append(0, cuts), pa.int32()), pa.array(ids, pa.int32()))
+                sides = [pa.ListArray.from_arrays(pa.array(np.append(0, cuts), pa.int32()), pa.array(ids.astype(np.int32)))
                          for cuts, ids in ((found.first_cuts, block.first), (found.second_cuts, block.second))]
                 ends = np.searchsorted(found.first_cuts, block.first_of, "right")
                 groups = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(sides, ["first", "second"]))
@@ -386,6 +399,6 @@ def align_tokenizers(docs: DataFrame, text: str = "text", folder: str | None = N
     ship_package(docs.sparkSession)
     files = docs.sparkSession.sparkContext.broadcast(read_vocabularies(folder))
     stored = fresh_location(docs.sparkSession, "token_ids")
-    encode_with_both(docs, files, text).write.option("compression", "zstd").parquet(stored)
+    encode_with_both(docs, files, text).write.options(**STORED_AS).parquet(stored)
     encoded = docs.sparkSession.read.parquet(stored)
     return alignment_report(encoded, pair_counts(encoded, files).checkpoint(), files)
