@@ -5,10 +5,11 @@ short byte groups inside it, so equal strings meet wherever they occur, and the
 strings of neighbouring positions mostly travel as one piece.  Of the texts read
 together, only the first to hold a string sends it, so that a passage in many
 documents reaches its meeting place once per block and not once per document.
-Where pieces meet, the strings of ``LENGTH`` bytes that share a hash are sorted,
-equal ones by document.  The first document of each run of equal strings holds
-the first copy, and the others lose theirs.  How far a match reaches beyond
-``LENGTH`` is not computed: a longer one is a row of overlapping strings.
+Where pieces meet, the suffixes whose first ``LENGTH`` bytes share a hash are
+sorted, and the previous and the next one of a smaller document give each its
+longest match with an earlier text.  Where that covers ``LENGTH`` bytes, the
+text is a later copy and goes.  Suffixes are cut at ``LENGTH``, as a longer match
+is a row of overlapping ones.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epispark.llm.rows import column
+from epispark.llm.rows import broadcast_if_small, column
 from epispark.llm.tokens import BYTE_CODES, buffers, contains, mixed, powers, row_blocks
 from epispark.session import ship_package
 
@@ -57,16 +58,39 @@ def _window_hashes(data: np.ndarray, size: int, at: np.ndarray | slice) -> np.nd
     return mixed((sums[size:][at] - sums[:-size][at]) * down[:len(sums) - size][at])
 
 
-def _repeated_starts(docs: np.ndarray, strings: np.ndarray) -> np.ndarray:
-    """Which suffixes have their first LENGTH bytes in an earlier document too."""
-    order = np.lexsort((docs, *strings.view(">u8").reshape(len(docs), -1).T[::-1]))
-    text, doc = strings[order], docs[order]
-    head = np.ones(len(order), bool)
-    head[1:] = (text[1:] != text[:-1]).any(axis=1)
-    # Suffixes with one beginning stand by document, so the block's head is the earliest.
-    earliest = doc[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
-    out = np.zeros(len(order), bool)
-    out[order] = earliest < doc
+def _shared_with_smaller(docs: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Bytes that each suffix shares with the nearest one before it of a smaller document.
+
+    ``shared`` holds what each suffix shares with the one right before it.  All
+    suffixes search at once, each jumping on from where its candidate's own search stands.
+    """
+    at, reach = np.arange(len(docs)) - 1, shared.copy()
+    searching = np.arange(1, len(docs))
+    searching = searching[docs[at[searching]] >= docs[searching]]
+    while len(searching):
+        candidate = at[searching]
+        reach[searching] = np.minimum(reach[searching], reach[candidate])
+        at[searching] = at[candidate]
+        searching = searching[at[searching] >= 0]
+        searching = searching[docs[at[searching]] >= docs[searching]]
+    return np.where(at >= 0, reach, 0)
+
+
+def longest_previous_factors(docs: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """How many of its bytes each suffix shares with one of an earlier document, up to the width given.
+
+    In suffix order, the longest such match is with the previous or the next
+    suffix of a smaller document.
+    """
+    width = suffixes.shape[1]
+    order = np.lexsort(suffixes.view(">u8").reshape(len(docs), -1).T[::-1])
+    text, doc = suffixes[order], docs[order]
+    differs = text[1:] != text[:-1]
+    common = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
+    before = _shared_with_smaller(doc, np.append(0, common))
+    after = _shared_with_smaller(doc[::-1], np.append(0, common[::-1]))[::-1]
+    out = np.zeros(len(order), np.int64)
+    out[order] = np.maximum(before, after)
     return out
 
 
@@ -91,7 +115,7 @@ def _repeats(data: np.ndarray, at: np.ndarray, owner: np.ndarray, docs: np.ndarr
         some = maybe[first:last]
         strings = np.zeros((len(some), -(-LENGTH // 8) * 8), np.uint8)
         strings[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at[some]]
-        found[some] = _repeated_starts(docs[owner[some]], strings)
+        found[some] = longest_previous_factors(docs[owner[some]], strings) >= LENGTH
         first = last
     return found
 
@@ -201,7 +225,9 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     never remove each other's text, and rows without an id come last.
     """
     ship_package(docs.sparkSession)
-    spans = repeated_spans(docs, doc_id, text).groupBy("doc", "mark").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
+    # Few spans are taken to where the texts are read, so that only many of them make texts travel.
+    spans = broadcast_if_small(repeated_spans(docs, doc_id, text).groupBy("doc", "mark")
+                               .agg(F.collect_set(F.struct("from", "to")).alias("spans")).checkpoint())
     texts = docs.select(column(doc_id).alias("doc_id"), F.coalesce(column(doc_id).cast("long"), F.lit(int(NO_ID))).alias("doc"),
                         F.hash(column(text)).alias("mark"), column(text).alias("text"))
 

@@ -96,9 +96,11 @@ def test_repeated_text(docs):
         for i in range(len(text) - 49):
             if any(d < doc and text[i:i + 50] in t for d, t in rows):
                 hit[i:i + 50] = b"\1" * 50
-        expected.append((sum(hit), bytes(b for b, h in zip(text, hit) if not h)))
-    found = [(r.n_removed, bytes(r.kept)) for r in repeated_text.remove_repeated_text(docs).collect()]
+        runs = sum(h and not before for h, before in zip(hit, b"\0" + hit))
+        expected.append((sum(hit), runs, bytes(b for b, h in zip(text, hit) if not h)))
+    found = [(r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_text.remove_repeated_text(docs).collect()]
     assert sorted(found) == sorted(expected)
+    assert repeated_text.remove_repeated_text(docs.limit(0)).isEmpty()
 
 
 def test_url_rules(spark):
@@ -162,6 +164,15 @@ def test_repeated_text_within_and_across_blocks(spark, monkeypatch):
     test_repeated_text(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2))
 
 
+def test_longest_previous_factors():
+    rng = np.random.default_rng(3)
+    docs, suffixes = rng.integers(0, 30, 400), rng.integers(0, 2, (400, 16)).astype(np.uint8)
+    suffixes[:200, :12] = suffixes[0, :12]
+    shared = lambda a, b: int(np.argmax(np.append(a != b, True)))
+    expected = [max((shared(a, b) for b, e in zip(suffixes, docs) if e < d), default=0) for a, d in zip(suffixes, docs)]
+    assert repeated_text.longest_previous_factors(docs, suffixes).tolist() == expected
+
+
 def test_toxicity_of_joined_texts_equals_that_of_each():
     rng = np.random.default_rng(0)
     model = toxicity.train([], np.zeros(0))
