@@ -1,17 +1,18 @@
 """Personal data in texts: fixed patterns, made consistent over each document by a skip-chain random field.
 
-Patterns find email addresses, IP addresses, card and phone numbers.  Tokens
-with a digit or an ``@`` are the nodes of a conditional random field; neighbours
-are linked, and so are repeats of one token anywhere in the document, whatever
-punctuation surrounds them.  Loopy message passing over both kinds of link lets
-a number that a pattern recognised once be marked where it stands without the
-signs that the pattern needs.
+Patterns find email addresses, IP addresses, card and phone numbers.  In the
+documents where they do, these matches and all other long numbers are the nodes
+of a conditional random field, however their digits are grouped.  Neighbours are
+linked, and so are numbers anywhere in the document whose last digits agree.
+Matches are held at label 1; loopy message passing carries it over the links, so
+that a phone number is also marked where it stands without its plus sign.  A
+number without a link to a match is never marked.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epispark.llm.rows import column, other_columns
-from epispark.llm.tokens import Block, word_blocks
+from epispark.llm.tokens import word_blocks
 from epispark.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
@@ -31,6 +32,10 @@ REPEATED = "repeated"
 # At most this many documents with digits or addresses are read to fit the field's weights.
 TRAINING_DOCS = 1000
 ROUNDS = 6
+# Numbers are the same when this many last digits agree, which leaves out a country code or a leading zero.
+SAME_DIGITS = 9
+# Log odds that a match gives to the same number elsewhere, at least: few texts of the sample show such repeats.
+LEAST_PULL = 8.0
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -38,8 +43,9 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_DIGIT = np.isin(np.arange(256), np.arange(48, 58))
-_LETTER = np.isin(np.arange(256) | 32, np.arange(97, 123)) | (np.arange(256) >= 128)
+# Numbers that no pattern needs to recognise: eight digits or more in a row, or shorter groups with little between them.
+_NUMBER = re.compile(r"(?<![0-9])(?:[0-9]{8,}|[0-9]{1,7}(?:[ ().-]{1,3}[0-9]{1,7}(?![0-9]))+)(?![0-9])")
+_MAY_MATCH = np.isin(np.arange(256), [64, *range(48, 58)])
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -74,44 +80,48 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 @dataclass
 class Nodes:
-    """The tokens of a block that may be personal data, and the links between them."""
+    """The numbers and pattern matches of some documents, in order, and the links between them."""
 
     doc: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    known: np.ndarray
     features: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
 
 
-def field_nodes(block: Block) -> Nodes:
-    data = block.data
-    sums = lambda flags: np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
-    digits, letters, ats = sums(_DIGIT[data]), sums(_LETTER[data]), sums(data == 64)
-    count = lambda s: s[block.ends] - s[block.starts]
-    chosen = np.flatnonzero((count(digits) > 0) | (count(ats) > 0))
-    starts, ends = block.starts[chosen], block.ends[chosen]
-    doc = np.searchsorted(block.word_offsets, chosen, "right") - 1
-    n_digits, n_letters, n_ats = count(digits)[chosen], count(letters)[chosen], count(ats)[chosen]
-    size = ends - starts
-    plus = data[starts] == 43
-    features = np.column_stack([np.ones(len(chosen)), n_ats > 0, plus, np.minimum(n_digits, 20) / 10, n_digits >= 8,
-                                n_digits >= 13, n_letters / size, (size - n_digits - n_letters) / size]).astype(float)
-    # Repeats are judged on letters and digits alone.
-    keys = np.zeros(len(chosen), np.uint64)
-    for i, (a, b) in enumerate(zip(starts, ends)):
-        part = data[a:b]
-        keys[i] = zlib.crc32(part[_DIGIT[part] | _LETTER[part]].tobytes())
-    near = np.flatnonzero((np.diff(chosen) == 1) & (np.diff(doc) == 0))
-    order = np.lexsort((np.arange(len(keys)), keys, doc))
-    same = np.flatnonzero((np.diff(keys[order]) == 0) & (np.diff(doc[order]) == 0) & (n_digits[order][1:] >= 6))
-    return Nodes(doc, starts, ends, features, np.column_stack([near, near + 1]),
+def field_nodes(texts: dict[int, str], found: dict[int, list]) -> Nodes:
+    """Nodes of the documents in which patterns found something."""
+    rows, features, keys = [], [], []
+    for i, spans in found.items():
+        text = texts[i]
+        taken = sorted((a, b) for _, a, b in spans)
+        own = [(a, b, True) for a, b in taken]
+        starts = [a for a, _ in taken]
+        for m in _NUMBER.finditer(text):
+            at = bisect_left(starts, m.end())
+            if not at or taken[at - 1][1] <= m.start():
+                own.append((*m.span(), False))
+        for a, b, known in sorted(own):
+            part = text[a:b]
+            digits = re.sub("[^0-9]", "", part)
+            if known or len(digits) >= SAME_DIGITS:
+                rows.append((i, a, b, known))
+                features.append((1.0, min(len(digits), 20) / 10, len(digits) >= 13, len(digits) / len(part), "." in part))
+                keys.append(digits[-SAME_DIGITS:] if len(digits) >= SAME_DIGITS and "@" not in part else part)
+    doc, starts, ends, known = (np.array(c, np.int64) for c in zip(*rows)) if rows else [np.zeros(0, np.int64)] * 4
+    near = np.flatnonzero(np.diff(doc) == 0)
+    numbers = np.unique(np.array(keys, object).astype(str), return_inverse=True)[1] if keys else doc
+    order = np.lexsort((np.arange(len(doc)), numbers, doc))
+    same = np.flatnonzero((np.diff(numbers[order]) == 0) & (np.diff(doc[order]) == 0))
+    return Nodes(doc, starts, ends, known.astype(bool), np.array(features, float).reshape(-1, 5), np.column_stack([near, near + 1]),
                  np.column_stack([order[same], order[same + 1]]))
 
 
 def marginals(nodes: Nodes, weights: np.ndarray) -> np.ndarray:
     """Log odds of every node after a fixed number of rounds of loopy sum-product message passing."""
-    unary = nodes.features @ weights[:-2]
+    unary = np.where(nodes.known, 50.0, nodes.features @ weights[:-2])
     edges = np.concatenate([nodes.chain, nodes.skip]).astype(np.int64).reshape(-1, 2)
     pull = np.concatenate([np.full(len(nodes.chain), weights[-2]), np.full(len(nodes.skip), weights[-1])])
     source, target = np.concatenate([edges, edges[:, ::-1]]).T if len(edges) else np.zeros((2, 0), np.int64)
@@ -124,58 +134,49 @@ def marginals(nodes: Nodes, weights: np.ndarray) -> np.ndarray:
     return unary + np.bincount(target, messages, minlength=len(unary))
 
 
-def _character_positions(block: Block, i: int) -> np.ndarray:
-    """For every byte offset of a text, the number of characters before it."""
-    part = block.data[block.offsets[i]:block.offsets[i + 1]]
-    return np.concatenate([[0], np.cumsum((part & 0xC0) != 0x80)])
+def _supported(nodes: Nodes) -> np.ndarray:
+    """Which nodes are the same number as a pattern match of their document."""
+    # Skip links join equal numbers one after the other, so each run of them is one number.
+    group = np.arange(len(nodes.doc))
+    for a, b in nodes.skip:
+        group[b] = group[a]
+    return np.isin(group, group[nodes.known])
 
 
-def _text(block: Block, i: int) -> str:
-    return block.data[block.offsets[i]:block.offsets[i + 1]].tobytes().decode("utf-8", "replace")
-
-
-def _covered(block: Block, nodes: Nodes, spans: dict[int, list]) -> np.ndarray:
-    """Which nodes a pattern match overlaps."""
-    hit = np.zeros(len(nodes.doc), bool)
-    for i, found in spans.items():
-        own = np.flatnonzero(nodes.doc == i) if len(spans) < 3 else np.arange(*np.searchsorted(nodes.doc, [i, i + 1]))
-        at = _character_positions(block, i)
-        a, b = at[nodes.starts[own] - block.offsets[i]], at[nodes.ends[own] - block.offsets[i]]
-        for _, start, end in found:
-            hit[own[(a < end) & (b > start)]] = True
-    return hit
-
-
-def _pattern_matches(block: Block, nodes: Nodes) -> dict[int, list]:
-    found = {int(i): pattern_spans(_text(block, i)) for i in np.unique(nodes.doc)}
-    return {i: spans for i, spans in found.items() if spans}
+def repeated_numbers(texts: dict[int, str], found: dict[int, list], weights: np.ndarray) -> dict[int, list]:
+    """Spans of numbers that the field marks beside the patterns' own matches."""
+    nodes = field_nodes(texts, found)
+    out: dict[int, list] = {}
+    for k in np.flatnonzero(~nodes.known & _supported(nodes) & (marginals(nodes, weights) > 0)):
+        out.setdefault(int(nodes.doc[k]), []).append((REPEATED, int(nodes.starts[k]), int(nodes.ends[k])))
+    return out
 
 
 def fit_field(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Fit the field's weights by pseudo-likelihood on tokens that the patterns mark in a bounded sample.
+    """Fit the field's weights by pseudo-likelihood on numbers that the patterns mark in a bounded sample.
 
-    Each token's label is predicted from its own features and the labels linked
-    to it; the weights of the latter become the links' potentials, never below 0.
+    Each node's label is predicted from its own features and the labels linked
+    to it; the weights of the latter become the links' potentials.  The sample
+    is chosen by a hash of the text, so reruns agree.
     """
-    sample = docs.select(column(text).alias("text")).where(F.col("text").rlike("[0-9@]")).limit(TRAINING_DOCS).toArrow()
-    rows, labels = [], []
-    for block in word_blocks(sample.column(0)):
-        nodes = field_nodes(block)
-        y = _covered(block, nodes, _pattern_matches(block, nodes)).astype(float)
-        linked = [np.bincount(np.concatenate([e[:, 0], e[:, 1]]).astype(np.int64), np.concatenate([y[e[:, 1]], y[e[:, 0]]]),
-                              minlength=len(y)) if len(e) else np.zeros(len(y)) for e in (nodes.chain, nodes.skip)]
-        rows.append(np.column_stack([nodes.features, *linked]))
-        labels.append(y)
-    if not rows or not sum(map(len, rows)):
-        return np.zeros(10) - np.eye(10)[0] * 10
-    x, y = np.concatenate(rows), np.concatenate(labels)
+    order = F.xxhash64("text")
+    share = min(10 * TRAINING_DOCS / max(docs.count(), 1), 1)
+    sample = (docs.select(column(text).alias("text")).where(F.pmod(order, F.lit(1 << 20)) < share * (1 << 20))
+              .where(F.col("text").rlike(r"\+[0-9]|[0-9]{4}[ -]?[0-9]{4}")).orderBy(order, "text").limit(TRAINING_DOCS).collect())
+    texts = {i: r["text"] for i, r in enumerate(sample)}
+    found = {i: spans for i, t in texts.items() if (spans := pattern_spans(t))}
+    nodes = field_nodes(texts, found)
+    y = nodes.known.astype(float)
+    linked = [np.bincount(np.concatenate([e[:, 0], e[:, 1]]).astype(np.int64), np.concatenate([y[e[:, 1]], y[e[:, 0]]]), minlength=len(y))
+              for e in (nodes.chain, nodes.skip)]
+    x = np.column_stack([nodes.features, *linked])
     weights = np.zeros(x.shape[1])
     for _ in range(25):  # Newton steps with a small ridge
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         hessian = (x * (p * (1 - p))[:, None]).T @ x + np.eye(len(weights))
         weights += np.linalg.solve(hessian, x.T @ (y - p) - weights)
-    weights[-2:] = np.maximum(weights[-2:], 0)
-    return weights
+    # Features say how a number looks, not whose it is: they may not outweigh the same number's match.
+    return np.append(np.clip(weights[:-2], -1, 1), [max(weights[-2], 0), max(weights[-1], LEAST_PULL)])
 
 
 def _replaced(text: str, spans: list[tuple[str, int, int]]) -> str:
@@ -204,23 +205,19 @@ def find_personal_data(docs: DataFrame, text: str = "text", redact: bool = False
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column(at)):
-                nodes = field_nodes(block)
-                spans = _pattern_matches(block, nodes)
-                extra = (marginals(nodes, shared.value) > 0) & ~_covered(block, nodes, spans)
-                for i in np.unique(nodes.doc[extra]):
-                    own = np.flatnonzero(extra & (nodes.doc == i))
-                    where = _character_positions(block, i)
-                    spans.setdefault(int(i), []).extend(
-                        (REPEATED, int(where[nodes.starts[k] - block.offsets[i]]), int(where[nodes.ends[k] - block.offsets[i]]))
-                        for k in own)
+                may = np.flatnonzero(block.totals(_MAY_MATCH[block.data]))
+                texts = {int(i): block.data[block.offsets[i]:block.offsets[i + 1]].tobytes().decode("utf-8", "replace") for i in may}
+                spans = {i: own for i, t in texts.items() if (own := pattern_spans(t))}
+                for i, own in repeated_numbers(texts, spans, shared.value).items():
+                    spans[i] = spans[i] + own
                 n = len(block.offsets) - 1
                 part = batch.slice(block.rows.start, n)
                 columns = part.columns
                 if redact and spans:
-                    texts = columns[at].to_pylist()
+                    whole = columns[at].to_pylist()
                     for i, found in spans.items():
-                        texts[i] = _replaced(texts[i], found)
-                    columns[at] = pa.array(texts, columns[at].type)
+                        whole[i] = _replaced(whole[i], found)
+                    columns[at] = pa.array(whole, columns[at].type)
                 listed = [[dict(zip(("kind", "start", "end"), s)) for s in spans.get(i, [])] for i in range(n)]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(listed, _SPANS)], [*part.schema.names, "spans"])
 
