@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from epispark.llm import (chat, decontamination, html_text, jaccard_join, mixing, personal_data, quality, repeated_text,
                           toxicity, url_rules)
@@ -146,6 +147,40 @@ def test_personal_data(spark):
     assert spans[3] == [("phone", "+1 (555) 010-9999")] and not spans[4] and not spans[5] and not spans[6]
 
 
+def test_numbers_are_marked_only_where_a_match_supports_them(spark):
+    # Invented numbers: the first text repeats a phone number in other spellings.
+    texts = ["call +1 (555) 010-9999 then 15550109999, or 555 010 9999; total 12345678 units, order 5550109990", "total 12345678 units",
+             "version 20240131 and mail a@b.example", "order 5550109999 was shipped"]
+    docs = spark.createDataFrame([*enumerate(texts), *enumerate(texts)], "doc_id long, text string").withColumn("spans", F.lit("old"))
+    found = personal_data.find_personal_data(docs)
+    assert found.columns == ["doc_id", "text", "spans"] and found.count() == 8
+    marked = {r.doc_id: sorted(r.text[s.start:s.end] for s in r.spans if s.kind == "repeated") for r in found.collect()}
+    assert marked == {0: ["15550109999", "555 010 9999"], 1: [], 2: [], 3: []}
+    redacted = personal_data.find_personal_data(docs.where("doc_id = 0"), redact=True).first()["text"]
+    assert redacted == "call [phone] then [repeated], or [repeated]; total 12345678 units, order 5550109990"
+    assert personal_data.find_personal_data(docs.limit(0)).isEmpty()
+
+
+BASE_PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def test_pattern_spans_equal_the_plain_patterns():
+    rng = np.random.default_rng(5)
+    parts = ["4111 1111 1111 1111", "+1 (555) 010-9999", "10.0.0.1", "256.1.1.1", "a.b@c.example", "@", ".", "-", " ", "7", "00", "+", "é", "x@y", "1.2.3"]
+    for _ in range(600):
+        text, expected = "".join(rng.choice(parts, 9)), []
+        for kind, pattern in BASE_PATTERNS.items():
+            for m in re.finditer(pattern, text):
+                digits = re.sub("[^0-9]", "", m[0])
+                good = {"email": True, "ip": kind == "ip" and all(int(x) <= 255 for x in m[0].split(".")),
+                        "card": 13 <= len(digits) <= 19 and sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(digits[::-1])) % 10 == 0,
+                        "phone": 9 <= len(digits) <= 15}[kind]
+                if good:
+                    expected.append((kind, *m.span()))
+        assert personal_data.pattern_spans(text) == expected, text
+
+
 def test_quality_separates_and_keeps_trusted(spark):
     rows = [(i, prose(i, 80) if i % 4 else " | ".join(prose(i, 40).split()), int(i % 4 > 0)) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
@@ -156,6 +191,35 @@ def test_quality_separates_and_keeps_trusted(spark):
         (6, 7, 1, 1, 0, False), (0, 0, 0, 0, 0, False)]
 
 
+def labelled_corpus(spark, extra=()):
+    """Made-up documents: prose that is trusted, and as many with other words that is not."""
+    other = [w[::-1] for w in WORDS]
+    rows = [(i, prose(i, 60) if i % 2 else " ".join(np.random.default_rng(i).choice(other + WORDS[:3], 60)), i % 2) for i in range(300)]
+    return spark.createDataFrame([*rows, *extra], "doc_id long, text string, quality int"), rows
+
+
+def test_quality_does_not_depend_on_unrelated_text(spark):
+    unrelated = [(i, " ".join(f"w{(i * 7919 + k * k) % 99991}" for k in range(80)), None) for i in range(1000, 4000)]
+    verdicts = []
+    for extra in ((), unrelated):
+        docs, rows = labelled_corpus(spark, extra)
+        judged = quality.judge_quality(docs, quality.fit_quality(docs, docs.where("doc_id % 3 = 0"))).where("doc_id < 1000")
+        verdicts.append({r.doc_id: r.kept for r in judged.collect()})
+    assert verdicts[0] == verdicts[1] and sum(verdicts[0][i] == bool(good) for i, _, good in rows) > 295
+
+
+def test_large_quality_models_judge_alike(spark, monkeypatch):
+    docs, _ = labelled_corpus(spark, [(None, None, 1), (7, "", 0), (8, "amber", None)])
+    judged = []
+    for shared in (quality.SHARED_BYTES, 0):
+        monkeypatch.setattr(quality, "SHARED_BYTES", shared)
+        model = quality.fit_quality(docs, docs)
+        assert (model.table is None) == (shared > 0)
+        rows = quality.judge_quality(docs.withColumnRenamed("quality", "score"), model).collect()
+        judged.append(sorted([(r.doc_id, r.text, r.n_words, r.kept, round(r.score, 9)) for r in rows], key=key))
+    assert judged[0] == judged[1] and len(judged[0]) == 303
+
+
 def test_repeated_text_within_and_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "BLOCK_BYTES", 700)
     monkeypatch.setattr(repeated_text, "SORTED_STRINGS", 5)
