@@ -35,6 +35,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 1 << 20
 # The fast encoder keeps a stack over white space; texts with longer runs take the other one.
 LONG_SPACE = re.compile(r"\s{1000}")
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+# Words whose tokens a task remembers, and the longest of them.
+KEPT_WORDS, KEPT_LETTERS = 1 << 18, 40
 # Pairs that a task holds before it adds up equal ones.
 PENDING_PAIRS = 1 << 21
 # Pair counts of up to this many bytes are given to every executor; more are joined.
@@ -65,12 +68,17 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Encoders:
-    """Both tokenizers and the bytes of their tokens."""
+class Encoders(dict):
+    """Both tokenizers, the bytes of their tokens, and the packed ids of words met before.
+
+    Neither tokenizer joins characters across a single space between words, so a
+    text's tokens are those of its words, each with the space before it.
+    """
 
     def __init__(self, files: Vocabularies):
         import sentencepiece
         import tiktoken
+        super().__init__()
         letters = _byte_letters()
         spec = json.loads(files.first)
         special = {t["content"] for t in spec["added_tokens"]}
@@ -81,8 +89,13 @@ class Encoders:
         for token, i in ranks.items():
             self.first_bytes[i] = token
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=files.second)
-        self.second_bytes = [bytes([int(self.pieces.id_to_piece(i)[1:-1], 16)]) if self.pieces.is_byte(i)
-                             else self.pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(self.pieces.get_piece_size())]
+        names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
+        self.second_bytes = [bytes([int(name[1:-1], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
+                             for i, name in enumerate(names)]
+        # With a piece that reaches into the next word, texts must be encoded whole.
+        self.by_word = not any("▁" in name.lstrip("▁") for name in names)
+        # The smallest numbers that hold all ids.
+        self.kind = np.uint16 if max(len(self.first_bytes), len(names)) <= 1 << 16 else np.uint32
 
     def first(self, text: str) -> list[int]:
         return self.slow.encode(text, add_special_tokens=False).ids if LONG_SPACE.search(text) else self.fast.encode_ordinary(text)
@@ -94,13 +107,22 @@ class Encoders:
         made.encode_special_tokens = True
         return made
 
-    def both(self, text: str) -> tuple[list[int], list[int]]:
-        """Tokens of a space and the text; none where either tokenizer does not give back these bytes."""
-        first, second = self.first(" " + text), self.pieces.encode([text], num_threads=1)[0]
-        whole = (" " + text).encode()
-        if b"".join(map(self.first_bytes.__getitem__, first)) != whole or b"".join(map(self.second_bytes.__getitem__, second)) != whole:
-            return [], []
-        return first, second
+    def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
+        """Packed ids of a space and the word, none where a tokenizer does not give back these bytes."""
+        ids = self.first(" " + word), self.pieces.encode([word], num_threads=1)[0]
+        whole = (" " + word).encode()
+        same = all(b"".join(map(table.__getitem__, i)) == whole for table, i in zip((self.first_bytes, self.second_bytes), ids))
+        found = tuple(np.array(i, self.kind).tobytes() for i in ids) if same else None
+        if len(word) <= KEPT_LETTERS:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+    def packed(self, text: str | None) -> tuple[bytes, bytes]:
+        """Packed ids of a space and the text; none for an empty text and where a tokenizer changes it."""
+        found = [self[word] for word in (BETWEEN_WORDS.split(text) if self.by_word else [text])] if text else []
+        return (b"", b"") if None in found else (b"".join([f[0] for f in found]), b"".join([f[1] for f in found]))
 
 
 @lru_cache(maxsize=1)
@@ -114,11 +136,6 @@ def _token_sizes(files: Vocabularies) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.array([len(t) for t in table], np.int64) for table in (made.first_bytes, made.second_bytes))
 
 
-def _id_type(files: Vocabularies) -> type:
-    """The smallest numbers that hold all ids."""
-    return np.uint16 if max(map(len, _token_sizes(files))) <= 1 << 16 else np.uint32
-
-
 def encode_with_both(docs: DataFrame, files: Broadcast, text: str = "text") -> DataFrame:
     """Replace the text by ``first_ids`` and ``second_ids``, its tokens under both vocabularies.
 
@@ -130,12 +147,12 @@ def encode_with_both(docs: DataFrame, files: Broadcast, text: str = "text") -> D
     kept = other_columns(docs, [text, "first_ids", "second_ids"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made, kind = _encoders(files.value), _id_type(files.value)
+        made = _encoders(files.value)
         for batch in batches:
             texts = batch.column(len(kept))
             for rows in row_blocks(buffers(texts)[1], BLOCK_BYTES):
-                pairs = [made.both(t) if t else ([], []) for t in texts[rows.start:rows.stop].to_pylist()]
-                lists = [pa.array([np.array(p[i], kind).tobytes() for p in pairs], pa.binary()) for i in (0, 1)]
+                pairs = [made.packed(t) for t in texts[rows.start:rows.stop].to_pylist()]
+                lists = [pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays([*batch.slice(rows.start, len(pairs)).columns[:-1], *lists],
                                                  [*batch.schema.names[:-1], "first_ids", "second_ids"])
 
@@ -234,7 +251,7 @@ def _unpacked(ids: pa.BinaryArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _matched(first: pa.BinaryArray, second: pa.BinaryArray, files: Vocabularies) -> Iterator[Matched]:
-    (a, a_of), (b, b_of) = (_unpacked(ids, _id_type(files)) for ids in (first, second))
+    (a, a_of), (b, b_of) = (_unpacked(ids, _encoders(files).kind) for ids in (first, second))
     sizes = _token_sizes(files)
     for rows in row_blocks(a_of, BLOCK_BYTES // 4):
         own_a, own_b = a_of[rows.start:rows.stop + 1], b_of[rows.start:rows.stop + 1]
@@ -328,27 +345,38 @@ def aligned_groups(encoded: DataFrame, files: Broadcast) -> DataFrame:
     return rows.mapInArrow(group, schema).toDF(*kept, "groups")
 
 
-def _with_sums(encoded: DataFrame, counts: DataFrame, files: Broadcast) -> DataFrame:
-    """Add what these pair counts contribute to every text's ``n_best`` and ``count_sum``."""
-    n_second = len(_token_sizes(files.value)[1])
+def _shared_counts(counts: DataFrame, n_second: int) -> Broadcast:
+    """Sorted pair numbers, and for each twice its count, plus 1 if it is its first token's best."""
     table = counts.select((F.col("first_id").cast("long") * n_second + F.col("second_id")).alias("pair"), "n", "best").toPandas()
     table = table.sort_values("pair")
-    shared = encoded.sparkSession.sparkContext.broadcast(
+    return counts.sparkSession.sparkContext.broadcast(
         (table["pair"].to_numpy(), np.append(table["n"].to_numpy() * 2 + table["best"].to_numpy(), 0)))
 
+
+def _added_sums(block: Matched, sums: list[np.ndarray], shared: tuple[np.ndarray, np.ndarray], n_second: int) -> list[np.ndarray]:
+    """``n_best`` and ``count_sum`` of a block's texts with what these pair counts contribute."""
+    keys, values = shared
+    row, pair = _pairs(block, n_second)
+    order = np.argsort(pair)
+    row, pair = row[order], pair[order]
+    at = np.searchsorted(keys, pair)
+    value = np.where(np.append(keys, -1)[at] == pair, values[at], 0)
+    sums = [s.copy() for s in sums]
+    np.add.at(sums[0], row, value & 1)
+    np.add.at(sums[1], row, value >> 1)
+    return sums
+
+
+def _with_sums(encoded: DataFrame, counts: DataFrame, files: Broadcast) -> DataFrame:
+    """Add what these pair counts contribute to every text's ``n_best`` and ``count_sum``."""
+    n_second = len(_token_sizes(files.value)[1])
+    shared = _shared_counts(counts, n_second)
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = shared.value
         for batch in batches:
             for block in _matched(*batch.columns[-4:-2], files.value):
-                row, pair = _pairs(block, n_second)
-                order = np.argsort(pair)
-                row, pair = row[order], pair[order]
-                at = np.searchsorted(keys, pair)
-                value = np.where(np.append(keys, -1)[at] == pair, values[at], 0)
                 part = batch.slice(block.rows.start, len(block.first_of) - 1)
-                sums = [c.to_numpy().copy() for c in part.columns[-2:]]
-                np.add.at(sums[0], row, value & 1)
-                np.add.at(sums[1], row, value >> 1)
+                sums = _added_sums(block, [c.to_numpy() for c in part.columns[-2:]], shared.value, n_second)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-2], *map(pa.array, sums)], part.schema.names)
 
     return encoded.mapInArrow(add, encoded.schema)
@@ -369,8 +397,11 @@ def alignment_report(encoded: DataFrame, counts: DataFrame, files: Broadcast) ->
     rows = encoded.select(*[column(c).alias(f"c{i}") for i, c in enumerate(kept)], "first_ids", "second_ids",
                           F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
     parts = counts.count() * 16 // SHARED_BYTES + 1
-    for part in range(parts):
-        rows = _with_sums(rows, counts.where(F.pmod(F.hash("first_id", "second_id"), F.lit(parts)) == part), files)
+    dealt = [counts.where(F.pmod(F.hash("first_id", "second_id"), F.lit(parts)) == part) for part in range(parts)]
+    for some in dealt[1:]:
+        rows = _with_sums(rows, some, files)
+    n_second = len(_token_sizes(files.value)[1])
+    shared = _shared_counts(dealt[0], n_second)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -380,9 +411,10 @@ def alignment_report(encoded: DataFrame, counts: DataFrame, files: Broadcast) ->
                 groups = np.diff(np.searchsorted(block.found.first_cuts, block.first_of, "right"))
                 digests = [sha256(t).hexdigest() if t else "" for t in _group_texts(block, files.value)]
                 part = batch.slice(block.rows.start, n)
+                sums = _added_sums(block, [c.to_numpy() for c in part.columns[-2:]], shared.value, n_second)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-4], *[pa.array(x, pa.int64()) for x in (np.diff(block.first_of), np.diff(block.second_of), groups, links)],
-                     *part.columns[-2:], pa.array(digests, pa.string())], [*part.schema.names[:-4], *RESULTS])
+                     *map(pa.array, sums), pa.array(digests, pa.string())], [*part.schema.names[:-4], *RESULTS])
 
     schema = rows.drop("first_ids", "second_ids", "n_best", "count_sum").schema
     for name in RESULTS:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from epispark.llm import token_alignment
@@ -23,10 +24,17 @@ def spans(ids, table):
     return out
 
 
+def whole(text, encoders):
+    """Both encodings of a text taken as a whole."""
+    ids = (encoders.first(" " + text), encoders.pieces.encode([text])[0]) if text else ([], [])
+    same = all(b"".join(table[i] for i in own) == (" " + text).encode() for table, own in zip((encoders.first_bytes, encoders.second_bytes), ids)) if text else True
+    return ids if same else ([], [])
+
+
 def by_hand(rows, encoders):
     found, counts = [], Counter()
     for doc, text in rows:
-        first, second = encoders.both(text) if text else ([], [])
+        first, second = whole(text, encoders)
         a, b = spans(first, encoders.first_bytes), spans(second, encoders.second_bytes)
         links = [(x, y) for s, e, x in a for t, f, y in b if s < f and t < e]
         groups, start = [], 0
@@ -67,10 +75,18 @@ def test_groups_cover_the_text(spark, encoders):
         sides = [(b"".join(encoders.first_bytes[i] for i in g.first), b"".join(encoders.second_bytes[i] for i in g.second)) for g in row.groups]
         assert all(a == b for a, b in sides)
         texts.append(b"".join(a for a, _ in sides).decode()[1:])
-    assert sorted(texts) == sorted(t if t and encoders.both(t)[0] else "" for _, t in TEXTS)
+    assert sorted(texts) == sorted(t if t and whole(t, encoders)[0] else "" for _, t in TEXTS)
 
 
 def test_specials_and_white_space_are_plain_text(encoders):
     assert b"".join(encoders.first_bytes[i] for i in encoders.first(" " * 2000 + "<|endoftext|>")) == b" " * 2000 + b"<|endoftext|>"
     for text in ("a  b", " \n\n x", "it's  "):
         assert encoders.slow.encode(text, add_special_tokens=False).ids == encoders.fast.encode_ordinary(text)
+
+
+def test_words_encode_as_in_their_text(encoders):
+    rng = np.random.default_rng(6)
+    parts = ["a", "The", "'s", "don't", " ", " ", " ", "  ", "\n", "\t", "\u3000", "\xa0", "\x1c", "12", "é", "日本", "▁", "--", ".", "\u0301", "ﬁ", "<s>"]
+    for _ in range(3000):
+        text = "".join(rng.choice(parts, 9))
+        assert tuple(np.frombuffer(ids, encoders.kind).tolist() for ids in encoders.packed(text)) == tuple(whole(text, encoders)), repr(text)
