@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epispark.llm.rows import broadcast_if_small, column
@@ -76,21 +76,27 @@ def _shared_with_smaller(docs: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return np.where(at >= 0, reach, 0)
 
 
-def longest_previous_factors(docs: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+def longest_previous_factors(docs: np.ndarray, string: np.ndarray, strings: np.ndarray) -> np.ndarray:
     """How many of its bytes each suffix shares with one of an earlier document, up to the width given.
 
-    In suffix order, the longest such match is with the previous or the next
-    suffix of a smaller document.
+    Suffix ``i`` begins with ``strings[string[i]]``, and each string begins one at
+    least.  In suffix order, the longest such match is with the previous or the
+    next suffix of a smaller document.
     """
-    width = suffixes.shape[1]
-    order = np.lexsort(suffixes.view(">u8").reshape(len(docs), -1).T[::-1])
-    text, doc = suffixes[order], docs[order]
+    width = strings.shape[1]
+    order = np.lexsort(strings.view(">u8").reshape(len(strings), -1).T[::-1])
+    text = strings[order]
     differs = text[1:] != text[:-1]
-    common = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
-    before = _shared_with_smaller(doc, np.append(0, common))
-    after = _shared_with_smaller(doc[::-1], np.append(0, common[::-1]))[::-1]
-    out = np.zeros(len(order), np.int64)
-    out[order] = np.maximum(before, after)
+    common = np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), width))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    suffixes = np.lexsort((docs, place[string]))
+    doc, place = docs[suffixes], place[string][suffixes]
+    shared = np.where(np.append(True, place[1:] != place[:-1]), common[place], width)
+    before = _shared_with_smaller(doc, shared)
+    after = _shared_with_smaller(doc[::-1], np.append(0, shared[:0:-1]))[::-1]
+    out = np.zeros(len(docs), np.int64)
+    out[suffixes] = np.maximum(before, after)
     return out
 
 
@@ -113,9 +119,15 @@ def _repeats(data: np.ndarray, at: np.ndarray, owner: np.ndarray, docs: np.ndarr
     while first < len(maybe):
         last = int(ends[np.searchsorted(ends, min(first + SORTED_STRINGS, len(maybe)))])
         some = maybe[first:last]
-        strings = np.zeros((len(some), -(-LENGTH // 8) * 8), np.uint8)
-        strings[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at[some]]
-        found[some] = longest_previous_factors(docs[owner[some]], strings) >= LENGTH
+        text = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at[some]]
+        # One string for each hash, unless different ones share it.
+        head = np.append(True, ranked[first + 1:last] != ranked[first:last - 1])
+        string = np.cumsum(head) - 1
+        if (text != text[head][string]).any():
+            head, string = np.ones(len(some), bool), np.arange(len(some))
+        strings = np.zeros((int(head.sum()), -(-LENGTH // 8) * 8), np.uint8)
+        strings[:, :LENGTH] = text[head]
+        found[some] = longest_previous_factors(docs[owner[some]], string, strings) >= LENGTH
         first = last
     return found
 
@@ -216,6 +228,17 @@ def repeated_spans(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             .groupBy("bucket").applyInPandas(meet, "doc long, mark int, `from` long, `to` long"))
 
 
+def _joined(spans: Column) -> Column:
+    """Sorted spans with those that touch or overlap made one."""
+    def add(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["from"].alias("from"), F.greatest(last["to"], span["to"]).alias("to"))
+        return F.when(last["to"] >= span["from"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(
+            F.concat(done, F.array(span)))
+
+    return F.aggregate(spans, F.array().cast("array<struct<from: long, to: long>>"), add)
+
+
 def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, the sizes of what is removed and the bytes that stay.
 
@@ -227,7 +250,7 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     ship_package(docs.sparkSession)
     # Few spans are taken to where the texts are read, so that only many of them make texts travel.
     spans = broadcast_if_small(repeated_spans(docs, doc_id, text).groupBy("doc", "mark")
-                               .agg(F.collect_set(F.struct("from", "to")).alias("spans")).checkpoint())
+                               .agg(_joined(F.sort_array(F.collect_set(F.struct("from", "to")))).alias("spans")).checkpoint())
     texts = docs.select(column(doc_id).alias("doc_id"), F.coalesce(column(doc_id).cast("long"), F.lit(int(NO_ID))).alias("doc"),
                         F.hash(column(text)).alias("mark"), column(text).alias("text"))
 

@@ -230,11 +230,12 @@ def test_repeated_text_within_and_across_blocks(spark, monkeypatch):
 
 def test_longest_previous_factors():
     rng = np.random.default_rng(3)
-    docs, suffixes = rng.integers(0, 30, 400), rng.integers(0, 2, (400, 16)).astype(np.uint8)
+    docs, suffixes = rng.integers(0, 30, 500), rng.integers(0, 2, (400, 16)).astype(np.uint8)
     suffixes[:200, :12] = suffixes[0, :12]
+    string = np.append(np.arange(400), rng.integers(0, 400, 100))
     shared = lambda a, b: int(np.argmax(np.append(a != b, True)))
-    expected = [max((shared(a, b) for b, e in zip(suffixes, docs) if e < d), default=0) for a, d in zip(suffixes, docs)]
-    assert repeated_text.longest_previous_factors(docs, suffixes).tolist() == expected
+    expected = [max((shared(a, b) for b, e in zip(suffixes[string], docs) if e < d), default=0) for a, d in zip(suffixes[string], docs)]
+    assert repeated_text.longest_previous_factors(docs, string, suffixes).tolist() == expected
 
 
 def test_toxicity_of_joined_texts_equals_that_of_each():
