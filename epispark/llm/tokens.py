@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +29,17 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, at least this many."""
-    return _power_tables(1 << max(19, int(size).bit_length()))
+    """Powers of the hash base and of its inverse, at least this many; a process keeps the longest tables it needed."""
+    if len(_POWERS[0]) < size:
+        for i, base in enumerate((_BASE, _BASE_INVERSE)):
+            _POWERS[i] = np.full(1 << max(19, int(size).bit_length()), base)
+            _POWERS[i][0] = 1
+            np.cumprod(_POWERS[i], out=_POWERS[i])
+    return _POWERS[0], _POWERS[1]
 
 
 @dataclass
