@@ -169,14 +169,14 @@ def archive_ingest(spark: SparkSession, tables_dir: str,
     out = output_location(spark, "archive_ingest", output_dir)
     keys = ["path", "member"]
     stored = tables.read_table(spark, tables_dir, "archive_files")
-    members = archives.extract_members(stored)
-    readable = members.where("ok")
-    parsed = parsed_bulletins(readable, keys, scan=stored).persist(StorageLevel.MEMORY_AND_DISK)
+    # Members that cannot be read go through the same pass, so that every archive is unpacked once.
+    members = archives.extract_members(stored).withColumnRenamed("error", "unread")
+    parsed = parsed_bulletins(members, [*keys, "unread"], scan=stored)
+    parsed = parsed.withColumn("reject", F.coalesce("unread", "reject")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tidy = bulletin.unpivot(parsed, keys)
         write_parquet(tidy, f"{out}/tidy", partition_by=["year"])
-        unreadable = members.where(~F.col("ok")).select(*keys, "error")
-        write_parquet(bulletin.rejected(parsed, keys).unionByName(unreadable), f"{out}/rejected")
+        write_parquet(bulletin.rejected(parsed, keys), f"{out}/rejected")
     finally:
         parsed.unpersist()
     # With the schema given, a table without any accepted row reads back empty.

@@ -21,6 +21,9 @@ from epispark.session import ship_package
 from epispark.sources.bulletins import spread
 
 LISTING_SCHEMA = "path string, member string, size bigint, ok boolean"
+MEMBER_COLUMNS = ["path", "member", "content", "ok", "error"]
+# Unpacked bytes after which a task hands on its members.
+OUTPUT_BYTES = 8 << 20
 MEMBER_SCHEMA = "path string, member string, content binary, ok boolean, error string"
 
 
@@ -59,33 +62,33 @@ def list_members(archives: DataFrame) -> DataFrame:
 
 
 def _extractor(suffix: str):
+    def members(path, blob):
+        """(member, content, ok, error) of one archive, unpacked one by one."""
+        try:
+            archive = _open(blob)
+            infos = [i for i in archive.infolist() if not i.is_dir() and i.filename.endswith(suffix)]
+        except (zipfile.BadZipFile, OSError, EOFError, ValueError, TypeError):
+            yield path, None, None, False, "archive"
+            return
+        for info in infos:
+            try:
+                yield path, info.filename, archive.read(info), True, None
+            except (zipfile.BadZipFile, OSError, EOFError, ValueError,
+                    NotImplementedError, RuntimeError, zlib.error, lzma.LZMAError):
+                yield path, info.filename, None, False, "member"
+
     def extract(batches):
+        rows, size = [], 0
         for pdf in batches:
-            out = {"path": [], "member": [], "content": [], "ok": [], "error": []}
-
-            def add(path, member, content, ok, error):
-                out["path"].append(path)
-                out["member"].append(member)
-                out["content"].append(content)
-                out["ok"].append(ok)
-                out["error"].append(error)
-
             for path, blob in zip(pdf["path"], pdf["content"]):
-                try:
-                    archive = _open(blob)
-                    infos = [i for i in archive.infolist()
-                             if not i.is_dir() and i.filename.endswith(suffix)]
-                except (zipfile.BadZipFile, OSError, EOFError, ValueError, TypeError):
-                    add(path, None, None, False, "archive")
-                    continue
-                for info in infos:
-                    try:
-                        add(path, info.filename, archive.read(info), True, None)
-                    except (zipfile.BadZipFile, OSError, EOFError, ValueError,
-                            NotImplementedError, RuntimeError, zlib.error, lzma.LZMAError):
-                        add(path, info.filename, None, False, "member")
-            if out["path"]:
-                yield pd.DataFrame(out)
+                for row in members(path, blob):
+                    rows.append(row)
+                    size += len(row[2] or b"")
+                    if size >= OUTPUT_BYTES:
+                        yield pd.DataFrame(rows, columns=MEMBER_COLUMNS)
+                        rows, size = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=MEMBER_COLUMNS)
     return extract
 
 
