@@ -25,9 +25,9 @@ from epispark.llm.tokens import Block, windows, word_blocks
 from epispark.session import ship_package
 
 # An n-gram counts by itself from this many occurrences in trusted documents.
-LEAST_TRUSTED = 2
+LEAST_TRUSTED = 20
 # Counts up to this many bytes are given to every task; larger ones are joined to the documents' n-grams.
-SHARED_BYTES = 256 << 20
+SHARED_BYTES = 64 << 20
 PENDING_GRAMS = 1 << 21
 LEAST_WORDS = 10
 REPEAT_WORDS, REPEAT_PERCENT = 5, 20
@@ -111,7 +111,7 @@ def _counts_of(texts: DataFrame, grams: np.ndarray) -> np.ndarray:
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["at", "n"])
 
-    rows = texts.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     out = np.zeros(len(grams) + 1, np.int64)
     out[rows["at"]] = rows["n"]
     return out
@@ -186,7 +186,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
     size = own.count()
     texts = docs.select(column(text))
     if 16 * size <= SHARED_BYTES:
-        table = own.toPandas().sort_values("gram")
+        table = own.toArrow().to_pandas().sort_values("gram")
         grams, trusted = table["gram"].to_numpy(), table["n"].to_numpy()
         raw = _counts_of(texts, grams)
         totals = (trusted_total, int(raw.sum()))

@@ -347,7 +347,7 @@ def aligned_groups(encoded: DataFrame, files: Broadcast) -> DataFrame:
 
 def _shared_counts(counts: DataFrame, n_second: int) -> Broadcast:
     """Sorted pair numbers, and for each twice its count, plus 1 if it is its first token's best."""
-    table = counts.select((F.col("first_id").cast("long") * n_second + F.col("second_id")).alias("pair"), "n", "best").toPandas()
+    table = counts.select((F.col("first_id").cast("long") * n_second + F.col("second_id")).alias("pair"), "n", "best").toArrow().to_pandas()
     table = table.sort_values("pair")
     return counts.sparkSession.sparkContext.broadcast(
         (table["pair"].to_numpy(), np.append(table["n"].to_numpy() * 2 + table["best"].to_numpy(), 0)))
