@@ -159,7 +159,10 @@ def _threshold(placed: DataFrame) -> float:
     below = np.concatenate([[[0], [0]], counts.cumsum(axis=1)], axis=1)
     lost, caught = below[1] / max(below[1][-1], 1), below[0] / max(below[0][-1], 1)
     gain = np.where(lost <= TRUSTED_LOSS, caught - LOSS_WEIGHT * lost, -1)
-    return (int(gain.argmax()) / SCORE_BINS * 2 - 1) * SCORE_RANGE
+    # Between the labelled scores on either side, so that small shifts change no verdict.
+    first = int(gain.argmax())
+    equal = np.append(gain[first:] == gain[first], False)
+    return ((first + int(equal.argmin() - 1) / 2) / SCORE_BINS * 2 - 1) * SCORE_RANGE
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
