@@ -178,14 +178,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
     ship_package(docs.sparkSession)
     known = (labels.where(column(doc_id).isNotNull() & column(quality).isNotNull())
              .groupBy(column(doc_id).alias("id")).agg(F.min(column(quality)).alias("label")))
-    # Labelled documents are few; all steps but the count over the corpus read only them.
+    # All steps but the count over the corpus read only the labelled documents.
     labelled = (docs.select(column(doc_id).alias("id"), column(text).alias("text")).join(broadcast_if_small(known), "id")
-                .select(F.monotonically_increasing_id().alias("row"), "text", (F.col("label") == 1).alias("good")).checkpoint())
-    counted = gram_counts(labelled.where("good").select("text")).checkpoint()
-    trusted_total = counted.agg(F.sum("n")).first()[0]
+                .select(F.monotonically_increasing_id().alias("row"), "text", (F.col("label") == 1).alias("good")))
+    trusted_total = gram_total(labelled.where("good").select("text"))
     if not trusted_total:
         return QualityModel(np.zeros(0, np.int64), np.zeros(1), 0.0, -np.inf)
-    own = counted.where(F.col("n") >= LEAST_TRUSTED)
+    # Most n-grams are rare and need not be stored.
+    own = gram_counts(labelled.where("good").select("text")).where(F.col("n") >= LEAST_TRUSTED).checkpoint()
     size = own.count()
     texts = docs.select(column(text))
     if 16 * size <= SHARED_BYTES:
@@ -218,6 +218,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
         return QualityModel(grams, ratios, float(ratios[-1]), _threshold(placed))
 
     # The same with tables: counts of every n-gram, joined where they are needed.
+    labelled = labelled.checkpoint()
     counts = own.withColumnRenamed("n", "trusted").join(gram_counts(texts).withColumnRenamed("n", "raw"), "gram").checkpoint()
     sums = counts.agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw")).first()
     totals = (trusted_total, gram_total(texts))
