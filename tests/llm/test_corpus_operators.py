@@ -137,6 +137,35 @@ def test_mixing_meets_targets(spark):
     assert abs(by.target.sum() - 1.5 * by["size"].sum()) < 1e-6 and ((by.taken - by.target).abs() <= 4).all()
 
 
+def brute_targets(sizes: dict) -> dict:
+    """Targets of sources by sharing the excess again until no source is above twice its size."""
+    weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    full, rest = {}, 1.5 * sum(sizes.values())
+    while True:
+        free = {s: w for s, w in weights.items() if s not in full}
+        shares = {s: rest * w / sum(free.values()) for s, w in free.items()}
+        over = [s for s in free if shares[s] > 2 * sizes[s]]
+        if not over:
+            return full | shares
+        full |= {s: 2.0 * sizes[s] for s in over}
+        rest = 1.5 * sum(sizes.values()) - sum(full.values())
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_small_sources_come_near_their_targets(spark, root, tables):
+    stored = spark.read.parquet(f"{root}/{tables}/documents.parquet").withColumn("TAKEN", F.lit("old"))
+    mixed = mixing.mix_sources(stored).select("doc_id", "source", "size", "source_size", "target", "taken").collect()
+    assert sorted(mixed, key=key) == sorted(mixing.mix_sources(stored.repartition(5)).select(*mixed[0].asDict()).collect(), key=key)
+    sizes, taken = {}, {}
+    for r in mixed:
+        sizes[r.source] = sizes.get(r.source, 0) + r.size
+        taken[r.source] = taken.get(r.source, 0) + r.taken
+    targets = brute_targets(sizes)
+    assert all(r.source_size == sizes[r.source] and abs(r.target - targets[r.source]) < 1e-6 and r.taken <= 2 * r.size for r in mixed)
+    assert max(abs(taken[s] - t) / max(t, 1) for s, t in targets.items()) < 0.02
+    assert mixing.mix_sources(stored.limit(0)).isEmpty()
+
+
 def test_personal_data(spark):
     # Invented contact data.
     texts = ["é mail a.b@mail.example.com, a@b no@ x@y.z@w.v", "ip 10.0.0.1 999.1.1.1 1.2.3.4.5", "card 4111 1111 1111 1111 4111 1111 1111 1112",
@@ -271,8 +300,9 @@ def test_page_text(spark):
     page = ("<title>no</title><p>one<p hidden>no<p>two <b>bo</b>ld<ul><li>x<li>y<ol><li>n</ol></ul><table><tr><th>A<th>B<tr><td>long<td>1"
             "</table><script>if (a<b) '</p>'</script><!-- no -->end &amp; 1 < 2")
     assert html_text.visible_text(page) == "one\n\ntwo bold\n\n- x\n- y\n  1. n\n\nA     B\nlong  1\n\nend & 1 < 2"
-    found = html_text.extract_text(spark.createDataFrame([(1, None), (2, ""), (3, "<table>" * 500 + "x")], "page_id long, html string")).collect()
-    assert [r.text for r in found] == ["", "", "x"]
+    rows = [(1, None, "old"), (2, "", "old"), (3, "<table>" * 500 + "x", "old"), (3, "<table>" * 500 + "x", "old")]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, html string, text string"))
+    assert found.columns == ["page_id", "html", "text"] and [r.text for r in found.collect()] == ["", "", "x", "x"]
 
 
 @pytest.mark.parametrize("page, text", [
@@ -286,6 +316,13 @@ def test_page_text(spark):
     ("<table><caption>top<tr><td>a</table>", "top\na"),
     ("<html><head><title>no</title><meta charset=utf-8><p>one<p>two", "one\n\ntwo"),
     ("<head><style>no</style> plain <b>text", "plain text"),
+    ("<ul><li><p>one<li> two<li><li><ul><li>in</ul></ul>", "- one\n\n- two\n- \n- \n  - in"),
+    ("a <textarea>\nb  c &lt;d</textarea> e", "a b  c <d e"),
+    ("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b><img alt=no></div>", "yes"),
+    ("<p style='backface-visibility:hidden'>yes", "yes"),
+    ("<ol start=3><li>a<li value=9>b<li>c</ol><ol reversed><li>a<li>b</ol>", "3. a\n9. b\n10. c\n\n2. a\n1. b"),
+    (f"<table><tr><td>{'w' * 41}<td>b<td>c<tr><td>aa<td>bb<td>c</table>", f"{'w' * 41}\n    b   c\naa  bb  c"),
+    ("<table><tr><td>" * 900 + "deep", "deep"),
 ])
 def test_page_text_where_tags_are_left_out(page, text):
     assert html_text.visible_text(page) == text
