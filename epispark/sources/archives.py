@@ -61,7 +61,7 @@ def list_members(archives: DataFrame) -> DataFrame:
     return spread(archives.select("path", "content")).mapInPandas(_list_members, LISTING_SCHEMA)
 
 
-def _extractor(suffix: str):
+def _extractor(suffix: str, carried: list[str]):
     def members(path, blob):
         """(member, content, ok, error) of one archive, unpacked one by one."""
         try:
@@ -78,25 +78,28 @@ def _extractor(suffix: str):
                 yield path, info.filename, None, False, "member"
 
     def extract(batches):
-        rows, size = [], 0
+        rows, size, columns = [], 0, MEMBER_COLUMNS + carried
         for pdf in batches:
-            for path, blob in zip(pdf["path"], pdf["content"]):
+            for path, blob, *own in zip(pdf["path"], pdf["content"], *[pdf[c] for c in carried]):
                 for row in members(path, blob):
-                    rows.append(row)
+                    rows.append((*row, *own))
                     size += len(row[2] or b"")
                     if size >= OUTPUT_BYTES:
-                        yield pd.DataFrame(rows, columns=MEMBER_COLUMNS)
+                        yield pd.DataFrame(rows, columns=columns)
                         rows, size = [], 0
         if rows:
-            yield pd.DataFrame(rows, columns=MEMBER_COLUMNS)
+            yield pd.DataFrame(rows, columns=columns)
     return extract
 
 
-def extract_members(archives: DataFrame, suffix: str = ".csv") -> DataFrame:
+def extract_members(archives: DataFrame, suffix: str = ".csv", carried: list[str] | None = None) -> DataFrame:
     """Members whose name ends in ``suffix`` (case-sensitive), with their bytes.
 
     ``ok`` is false with error 'archive' for an archive that cannot be opened
     (one row, member null) and 'member' for a member that cannot be read.
+    ``carried`` names columns of the archive that its members keep.
     """
+    carried = list(carried or [])
     ship_package(archives.sparkSession)
-    return spread(archives.select("path", "content")).mapInPandas(_extractor(suffix), MEMBER_SCHEMA)
+    schema = ", ".join([MEMBER_SCHEMA, *(f"{c} {archives.schema[c].dataType.simpleString()}" for c in carried)])
+    return spread(archives.select("path", "content", *carried)).mapInPandas(_extractor(suffix, carried), schema)
