@@ -56,27 +56,67 @@ class Moments:
         return float(self.mean[-1] - weights @ self.mean[:-1]), weights
 
 
-def fit_ridge(rows: DataFrame, keys: list[str], inputs: str, target: str, penalty: float) -> DataFrame:
-    """``keys``, ``n_train``, ``bias`` and ``weights`` of one model per group.
+def _fields(rows: DataFrame, keys: list[str]) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keys).schema.fields)
 
-    Inputs are standardised inside each group; those that never change there get
-    weight 0.  Rows are dealt to chunks by a hash, so equal runs give equal models.
+
+def chunk_moments(rows: DataFrame, keys: list[str], inputs: str, target: str) -> DataFrame:
+    """``keys`` and packed ``moments`` of every chunk of a group.
+
+    Rows are dealt to chunks by a hash, so equal runs give equal sums.
     """
     ship_package(rows.sparkSession)
     chunks = rows.groupBy(*keys).agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("_chunks"))
     dealt = rows.join(chunks, keys).withColumn("_chunk", F.pmod(F.xxhash64(inputs, target), F.col("_chunks")))
-    shown = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*keys).schema.fields)
 
     def add_rows(group: pd.DataFrame) -> pd.DataFrame:
         table = np.column_stack([np.stack(group[inputs].to_numpy()), group[target].to_numpy(float)])
         return group[keys].head(1).assign(moments=Moments.of(table[np.lexsort(table.T[::-1])]).packed())
 
+    return (dealt.select(*keys, "_chunk", inputs, target).groupBy(*keys, "_chunk")
+            .applyInPandas(add_rows, f"{_fields(rows, keys)}, moments binary"))
+
+
+def _merged(packed: pd.Series) -> Moments:
+    total, *others = [Moments.unpacked(data) for data in sorted(packed)]
+    for other in others:
+        total = total + other
+    return total
+
+
+def fit_ridge(rows: DataFrame, keys: list[str], inputs: str, target: str, penalty: float) -> DataFrame:
+    """``keys``, ``n_train``, ``bias`` and ``weights`` of one model per group.
+
+    Inputs are standardised inside each group; those that never change there get
+    weight 0.
+    """
     def solve(group: pd.DataFrame) -> pd.DataFrame:
-        total = None
-        for data in sorted(group["moments"]):
-            total = Moments.unpacked(data) if total is None else total + Moments.unpacked(data)
+        total = _merged(group["moments"])
         bias, weights = total.ridge(penalty)
         return group[keys].head(1).assign(n_train=total.n, bias=bias, weights=[weights.tolist()])
 
-    sums = dealt.select(*keys, "_chunk", inputs, target).groupBy(*keys, "_chunk").applyInPandas(add_rows, f"{shown}, moments binary")
-    return sums.groupBy(*keys).applyInPandas(solve, f"{shown}, n_train long, bias double, weights array<double>")
+    return (chunk_moments(rows, keys, inputs, target).groupBy(*keys)
+            .applyInPandas(solve, f"{_fields(rows, keys)}, n_train long, bias double, weights array<double>"))
+
+
+def fit_ridge_on_earlier(rows: DataFrame, keys: list[str], year: str, inputs: str, target: str, years: list[int],
+                         penalties: list[float]) -> DataFrame:
+    """A model per group, year and penalty, fitted to the rows of all earlier years: ``keys, year, penalty, bias, weights``.
+
+    Each row is summed once; the sums of a year serve all later ones and every
+    penalty.  Years without earlier rows have no model.
+    """
+    def solve(group: pd.DataFrame) -> pd.DataFrame:
+        models, total = [], None
+        by_year = {y: _merged(part["moments"]) for y, part in group.groupby(year)}
+        waiting = sorted(by_year)
+        for y in sorted(years):
+            while waiting and waiting[0] < y:
+                more = by_year[waiting.pop(0)]
+                total = more if total is None else total + more
+            if total is not None:
+                models += [(*group[keys].iloc[0], y, penalty, *total.ridge(penalty)) for penalty in penalties]
+        return pd.DataFrame(models, columns=[*keys, year, "penalty", "bias", "weights"])
+
+    return (chunk_moments(rows, [*keys, year], inputs, target).groupBy(*keys)
+            .applyInPandas(solve, f"{_fields(rows, [*keys, year])}, penalty double, bias double, weights array<double>"))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epispark import tables
-from epispark.operators.regression import fit_ridge
+from epispark.operators.regression import fit_ridge, fit_ridge_on_earlier
 from epispark.operators.tensors import linear_score
 from epispark.operators.timeseries import trailing_windows
 from epispark.plans.covariates import bulletin_panel
@@ -19,6 +19,9 @@ from epispark.sources.sinks import folder_label, write_parquet
 
 SPLIT_DATE = dt.date(2024, 1, 1)
 PENALTY = 1000.0
+# Penalties tried by the tuning job, and the years it forecasts from those before them.
+TRIED_PENALTIES = (0.1, 1.0, 10.0, 100.0, 1000.0)
+TRIED_YEARS = (2019, 2020, 2021, 2022, 2023)
 
 
 def labelled_windows(features: DataFrame, places: DataFrame, horizons=HORIZONS, seq_len: int = SEQ_LEN) -> DataFrame:
@@ -37,6 +40,11 @@ def labelled_windows(features: DataFrame, places: DataFrame, horizons=HORIZONS,
             .select("prefecture_code", "horizon", "origin", "target_date", F.flatten("x").alias("x"), "y"))
 
 
+def flat_score() -> Column:
+    """The forecast of a joined model for the flat inputs ``x``."""
+    return F.col("bias") + F.aggregate(F.zip_with("x", "weights", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
 def train_forecasters(spark: SparkSession, tables_dir: str, disease: str = DEFAULT_DISEASE, split_date: dt.date = SPLIT_DATE,
                       penalty: float = PENALTY, output_dir: str | None = None) -> DataFrame:
     """A linear forecaster per prefecture and horizon, and its mean error on later weeks.
@@ -54,14 +62,37 @@ def train_forecasters(spark: SparkSession, tables_dir: str, disease: str = DEFAU
     trained = fit_ridge(windows.where(F.col("target_date") < split_date), key, "x", "y", penalty)
     trained.write.mode("overwrite").parquet(f"{out}/fitted")
     fitted = spark.read.parquet(f"{out}/fitted")
-    forecast = F.col("bias") + F.aggregate(F.zip_with("x", "weights", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
     tested = (windows.where(F.col("target_date") >= split_date).join(fitted, key)
-              .groupBy(*key).agg(F.count("*").alias("n_test"), F.avg(F.abs(forecast - F.col("y"))).alias("test_mae")))
+              .groupBy(*key).agg(F.count("*").alias("n_test"), F.avg(F.abs(flat_score() - F.col("y"))).alias("test_mae")))
     result = fitted.join(tested, key, "left").select(*key, "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"), "bias", "weights", "test_mae")
     result.write.mode("overwrite").parquet(f"{out}/models")
     return spark.read.parquet(f"{out}/models")
 
 
+def tune_forecasters(spark: SparkSession, tables_dir: str, disease: str = DEFAULT_DISEASE, split_date: dt.date = SPLIT_DATE,
+                     penalties=TRIED_PENALTIES, years=TRIED_YEARS, output_dir: str | None = None) -> DataFrame:
+    """How well each penalty forecasts past years from the years before them, per prefecture and horizon.
+
+    ``mae`` is the mean error over all ``years`` together; ``chosen`` marks the
+    penalty with the smallest one (the larger penalty at equal errors to six
+    decimals).  Targets from ``split_date`` on take no part.  Writes
+    ``<out>/tried`` (the result) and ``<out>/penalties`` (the chosen ones).
+    """
+    out = output_location(spark, "forecaster_tuning", output_dir)
+    key = ["prefecture_code", "horizon"]
+    stored = labelled_windows(feature_frame(spark, tables_dir).where(F.col("disease") == disease), tables.places(spark, tables_dir))
+    stored.where(F.col("target_date") < split_date).withColumn("year", F.year("target_date")).write.mode("overwrite").parquet(f"{out}/windows")
+    windows = spark.read.parquet(f"{out}/windows")
+    fit_ridge_on_earlier(windows, key, "year", "x", "y", list(years), list(penalties)).write.mode("overwrite").parquet(f"{out}/fitted")
+    tried = (windows.join(spark.read.parquet(f"{out}/fitted"), [*key, "year"]).groupBy(*key, "penalty")
+             .agg(F.count("*").alias("n"), F.avg(F.abs(flat_score() - F.col("y"))).alias("mae")))
+    best = Window.partitionBy(*key).orderBy(F.round("mae", 6), F.desc("penalty"))
+    tried.withColumn("chosen", F.row_number().over(best) == 1).write.mode("overwrite").parquet(f"{out}/tried")
+    result = spark.read.parquet(f"{out}/tried")
+    result.where("chosen").select(*key, "penalty").write.mode("overwrite").parquet(f"{out}/penalties")
+    return result
+
+
 def newest_windows(features: DataFrame, places: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
     """The newest rows of every prefecture as one model input: ``prefecture_code, n_rows, origin, x``.
 

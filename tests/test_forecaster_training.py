@@ -83,3 +83,23 @@ def test_newest_windows_of_short_histories(spark):
     places = spark.createDataFrame([("01", "北"), ("02", "南")], "prefecture_code string, prefecture string")
     found = {r.prefecture_code: (r.n_rows, [s[0] for s in r.x]) for r in training.newest_windows(features, places, 3).collect()}
     assert found == {"01": (3, [5.0, 6.0, 7.0]), "02": (1, [1.0])}
+
+
+def test_penalties_are_tried_on_the_years_before(spark, medium, tmp_path):
+    tried = training.tune_forecasters(spark, medium, output_dir=str(tmp_path)).toPandas()
+    windows = spark.read.parquet(f"{tmp_path}/windows").toPandas()
+    assert windows.target_date.max() < training.SPLIT_DATE
+    groups = list(tried.groupby(["prefecture_code", "horizon"]))
+    assert groups and len(groups) == len(spark.read.parquet(f"{tmp_path}/penalties").collect())
+    for key, found in groups[::23]:
+        own = windows[(windows.prefecture_code == key[0]) & (windows.horizon == key[1])]
+        x, y, year = np.stack(own.x.to_numpy()), own.y.to_numpy(), own.year.to_numpy()
+        for row in found.itertuples():
+            errors = []
+            for due in training.TRIED_YEARS:
+                if (year < due).any() and (year == due).any():
+                    bias, weights = direct(x[year < due], y[year < due], row.penalty)
+                    errors.extend(np.abs(x[year == due] @ weights + bias - y[year == due]))
+            assert row.n == len(errors) and np.isclose(row.mae, np.mean(errors), rtol=1e-5)
+        best = found.assign(mae=found.mae.round(6)).sort_values(["mae", "penalty"], ascending=[True, False]).iloc[0]
+        assert list(found.penalty[found.chosen]) == [best.penalty]
