@@ -90,3 +90,23 @@ def test_words_encode_as_in_their_text(encoders):
     for _ in range(3000):
         text = "".join(rng.choice(parts, 9))
         assert tuple(np.frombuffer(ids, encoders.kind).tolist() for ids in encoders.packed(text)) == tuple(whole(text, encoders)), repr(text)
+
+
+def test_new_words_are_encoded_together(encoders, monkeypatch):
+    calls = []
+
+    class Counted:
+        def encode(self, *args, **options):
+            calls.append(args)
+            return pieces.encode(*args, **options)
+
+    pieces = encoders.pieces
+    monkeypatch.setattr(encoders, "pieces", Counted())
+    texts = [" ".join(f"wörd{i}x{k}" for i in range(300)) for k in range(5)]
+    found = encoders.packed_texts(texts)
+    assert len(calls) == 1
+    assert [tuple(np.frombuffer(ids, encoders.kind).tolist() for ids in f) for f in found] == [tuple(pieces_of(t, encoders, pieces)) for t in texts]
+
+
+def pieces_of(text, encoders, pieces):
+    return encoders.first(" " + text), pieces.encode(text)
