@@ -58,6 +58,17 @@ def test_recall_and_exact_scores_with_many_lists_and_tiles(spark, monkeypatch, s
     assert hits >= 0.93 * sum(map(len, expected.values()))
 
 
+def test_recall_of_queries_unlike_the_other_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 30)
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(60, 16))
+    # Tight clusters far from each other, and queries between them.
+    rows = [(i, (rng.normal(size=16) if i % 20 == 0 else centres[i % 59] + 0.02 * rng.normal(size=16)).tolist()) for i in range(3000)]
+    found, expected = search(spark, rows), by_hand(rows)
+    hits = sum(len(set(found[q]) & set(near)) for q, near in expected.items())
+    assert hits >= 0.93 * sum(map(len, expected.values()))
+
+
 def test_graph_search_finds_the_lists_in_reach():
     rng = np.random.default_rng(2)
     centroids = rng.normal(size=(300, 8))
