@@ -326,3 +326,16 @@ def test_page_text(spark):
 ])
 def test_page_text_where_tags_are_left_out(page, text):
     assert html_text.visible_text(page) == text
+
+
+def test_known_ngrams_are_added_up_by_core(spark):
+    sc = spark.sparkContext
+    texts = spark.range(300).selectExpr("concat('a b ', id) AS text").repartition(5 * sc.defaultParallelism)
+    sc.setJobGroup("ngrams", "")
+    try:
+        assert quality.gram_total(texts) == 300 * 5
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("ngrams") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and sorted(s.numTasks for s in stages if s)[-1] <= sc.defaultParallelism
