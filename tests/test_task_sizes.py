@@ -39,3 +39,8 @@ def test_features_are_added_where_the_rows_are_stored(spark, tables_dir):
     plan = shuffles(features.feature_frame(spark, tables_dir))
     assert sum(s.startswith("rangepartitioning(disease ASC NULLS FIRST, prefecture ASC NULLS FIRST") for s in plan) == 1, plan
     assert features.feature_table(spark, tables_dir).count() == ROWS
+
+
+def test_tasks_follow_the_rows(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(panels, "TASK_ROWS", 2)
+    assert f"hashpartitioning(prefecture, start_date, {ROWS // 2})" in shuffles(covariates.covariate_join(spark, tables_dir))
