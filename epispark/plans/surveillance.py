@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epispark import tables
 from epispark.functions.labels import CUMULATIVE, NATIONWIDE, REPORTED, UNKNOWN
-from epispark.operators.panels import prefectural_rows
+from epispark.operators.panels import prefectural_rows, task_count
 
 BASELINE_YEARS = 5
 DEVIATIONS = 2
@@ -23,20 +23,26 @@ def outbreak_alerts(spark: SparkSession, tables_dir: str, years: int = BASELINE_
     not judged.  Repeated rows count once.
     """
     monday = F.date_add(F.trunc(F.make_date("year", F.lit(1), F.lit(4)), "week"), 7 * (F.col("week") - 1))
-    weekly = (prefectural_rows(tables.case_reports(spark, tables_dir)).distinct()
-              .groupBy("disease", "prefecture", monday.cast("date").alias("week_start"))
+    key = ["disease", "prefecture", "week_start"]
+    # One shuffle serves both the removal of repeated rows and the sums.
+    tidy = tables.case_reports(spark, tables_dir)
+    reports = prefectural_rows(tidy).withColumn("week_start", monday.cast("date"))
+    weekly = (reports.repartition(task_count(tidy), *key).distinct().groupBy(*key)
               .agg(F.sum("value").cast("bigint").alias("cases")))
     # 1970-01-05 was a Monday, so whole weeks since then number the weeks.
     number = F.floor(F.datediff("week_start", F.lit("1970-01-05").cast("date")) / 7)
     series = Window.partitionBy("disease", "prefecture").orderBy("number")
-    past = [F.collect_list("cases").over(series.rangeBetween(-52 * k - 1, -52 * k + 1)) for k in range(1, years + 1)]
-    judged = weekly.withColumn("number", number).withColumn("past", F.concat(*past)).where(F.size("past") == 3 * years)
+    past = [column for k in range(1, years + 1) for column in (
+        pick("cases").over(series.rangeBetween(-52 * k - 1, -52 * k + 1)).alias(f"{name}{k}")
+        for name, pick in (("weeks", F.count), ("sum", F.sum), ("spread", F.var_pop)))]
 
-    def total(values, term):
-        return F.aggregate(values, F.lit(0.0), lambda s, x: s + term(x))
+    def total(term):
+        return sum((term(k) for k in range(2, years + 1)), term(1))
 
-    judged = judged.withColumn("expected", total("past", lambda x: x.cast("double")) / (3 * years))
-    squares = total("past", lambda x: (x - F.col("expected")) * (x - F.col("expected")))
+    judged = (weekly.withColumn("number", number).select("*", *past).where(total(lambda k: F.col(f"weeks{k}")) == 3 * years)
+              .withColumn("expected", total(lambda k: F.col(f"sum{k}")) / (3 * years)))
+    # Squared distances from the mean of all: those within each year's three weeks, and those of the years' means.
+    squares = total(lambda k: 3 * (F.col(f"spread{k}") + F.pow(F.col(f"sum{k}") / 3 - F.col("expected"), F.lit(2))))
     judged = judged.withColumn("upper_limit", F.col("expected") + deviations * F.sqrt(squares / (3 * years - 1)))
     return (judged.where(F.col("cases") > F.round("upper_limit", 6))
             .select("disease", "prefecture", "week_start", "cases", "expected", "upper_limit"))

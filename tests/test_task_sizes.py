@@ -44,3 +44,8 @@ def test_features_are_added_where_the_rows_are_stored(spark, tables_dir):
 def test_tasks_follow_the_rows(spark, tables_dir, monkeypatch):
     monkeypatch.setattr(panels, "TASK_ROWS", 2)
     assert f"hashpartitioning(prefecture, start_date, {ROWS // 2})" in shuffles(covariates.covariate_join(spark, tables_dir))
+
+
+def test_alerts_shuffle_reports_once_and_weeks_once(spark, tables_dir):
+    alerts = surveillance.outbreak_alerts(spark, tables_dir)
+    assert len(shuffles(alerts)) == 2 and "collect_list" not in plan_text(alerts)
