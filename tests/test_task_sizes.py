@@ -49,3 +49,10 @@ def test_tasks_follow_the_rows(spark, tables_dir, monkeypatch):
 def test_alerts_shuffle_reports_once_and_weeks_once(spark, tables_dir):
     alerts = surveillance.outbreak_alerts(spark, tables_dir)
     assert len(shuffles(alerts)) == 2 and "collect_list" not in plan_text(alerts)
+
+
+def test_decoded_bulletins_are_handed_on_in_small_parts():
+    text = ("1," * 50 + "\n") * 1000
+    files = pd.DataFrame({"path": [str(i) for i in range(30)], "content": [text.encode()] * 30})
+    parts = [len(part) for part in bulletins._decoder(["path"], "shift_jis")([files])]
+    assert sum(parts) == 30 and max(parts) * len(text) < 1 << 19
