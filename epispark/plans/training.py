@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epispark import tables
+from epispark.operators.panels import prefectural_rows
 from epispark.operators.regression import fit_ridge, fit_ridge_on_earlier
 from epispark.operators.tensors import linear_score
 from epispark.operators.timeseries import trailing_windows
 from epispark.plans.covariates import bulletin_panel
-from epispark.plans.features import features_of, feature_frame
+from epispark.plans.features import feature_frame, features_of, write_features
 from epispark.plans.forecast import DEFAULT_DISEASE, HORIZONS, MODEL_FEATURES, SEQ_LEN, models
 from epispark.session import output_location
-from epispark.sources.sinks import folder_label, write_parquet
 
 SPLIT_DATE = dt.date(2024, 1, 1)
 PENALTY = 1000.0
@@ -118,8 +118,10 @@ def refresh_forecasts(spark: SparkSession, tables_dir: str, disease: str = DEFAU
     enough weeks (``short history``).  Returns a reader over the forecasts.
     """
     out = output_location(spark, "forecast_refresh", output_dir)
-    features = features_of(bulletin_panel(spark, tables_dir, f"{out}/bulletins"))
-    write_parquet(features.withColumn("disease_folder", folder_label("disease")), f"{out}/features", partition_by=["disease_folder"])
+    panel = bulletin_panel(spark, tables_dir, f"{out}/bulletins")
+    reports = prefectural_rows(spark.read.parquet(f"{out}/bulletins/tidy")).withColumnRenamed("start_date", "date")
+    features = features_of(panel, counted=reports)
+    write_features(features, f"{out}/features")
     chosen = spark.read.schema(features.schema).parquet(f"{out}/features").where(F.col("disease") == disease)
     windows = newest_windows(chosen, tables.places(spark, tables_dir)).checkpoint()
     model_table = models(spark, tables_dir)
