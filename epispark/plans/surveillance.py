@@ -57,8 +57,11 @@ def count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     figures exist.  Repeated rows count once; unknown diseases and places are
     left out.
     """
-    tidy = tables.case_reports(spark, tables_dir).where((F.col("disease") != UNKNOWN) & (F.col("prefecture") != UNKNOWN))
-    counts = (tidy.distinct().groupBy("disease", "prefecture", "year", "week")
+    stored = tables.case_reports(spark, tables_dir)
+    tidy = stored.where(
+        (F.col("disease") != UNKNOWN) & (F.col("prefecture") != UNKNOWN) & F.col("metric").isin(REPORTED, CUMULATIVE))
+    # Everything below groups by disease and year, so that the reports are shuffled once.
+    counts = (tidy.repartition(task_count(stored), "disease", "year").distinct().groupBy("disease", "prefecture", "year", "week")
               .agg(*[F.sum(F.when(F.col("metric") == metric, F.col("value"))).alias(name)
                      for name, metric in (("reported", REPORTED), ("total", CUMULATIVE))]))
     is_national = F.col("prefecture") == NATIONWIDE

@@ -51,6 +51,11 @@ def test_alerts_shuffle_reports_once_and_weeks_once(spark, tables_dir):
     assert len(shuffles(alerts)) == 2 and "collect_list" not in plan_text(alerts)
 
 
+def test_reconciliation_shuffles_by_disease_and_year_only(spark, tables_dir):
+    plan = shuffles(surveillance.count_reconciliation(spark, tables_dir))
+    assert len(set(plan)) == 1 and plan[0].startswith("hashpartitioning(disease, year"), plan
+
+
 def test_decoded_bulletins_are_handed_on_in_small_parts():
     text = ("1," * 50 + "\n") * 1000
     files = pd.DataFrame({"path": [str(i) for i in range(30)], "content": [text.encode()] * 30})
