@@ -23,7 +23,7 @@ from epispark.sources.bulletins import spread
 LISTING_SCHEMA = "path string, member string, size bigint, ok boolean"
 MEMBER_COLUMNS = ["path", "member", "content", "ok", "error"]
 # Unpacked bytes after which a task hands on its members.
-OUTPUT_BYTES = 8 << 20
+OUTPUT_BYTES = 1 << 20
 MEMBER_SCHEMA = "path string, member string, content binary, ok boolean, error string"
 
 

@@ -61,3 +61,12 @@ def test_decoded_bulletins_are_handed_on_in_small_parts():
     files = pd.DataFrame({"path": [str(i) for i in range(30)], "content": [text.encode()] * 30})
     parts = [len(part) for part in bulletins._decoder(["path"], "shift_jis")([files])]
     assert sum(parts) == 30 and max(parts) * len(text) < 1 << 19
+
+
+def test_archive_members_are_handed_on_in_small_parts():
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for i in range(30):
+            archive.writestr(f"{i}.csv", b"1" * 100_000)
+    parts = [len(part) for part in archives._extractor(".csv", [])([pd.DataFrame({"path": ["a"], "content": [packed.getvalue()]})])]
+    assert sum(parts) == 30 and max(parts) * 100_000 < 2 << 20
