@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import io
 import re
+import tracemalloc
 import zipfile
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from epispark.operators import panels
@@ -70,3 +72,22 @@ def test_archive_members_are_handed_on_in_small_parts():
             archive.writestr(f"{i}.csv", b"1" * 100_000)
     parts = [len(part) for part in archives._extractor(".csv", [])([pd.DataFrame({"path": ["a"], "content": [packed.getvalue()]})])]
     assert sum(parts) == 30 and max(parts) * 100_000 < 2 << 20
+
+
+def held_at_most(parts) -> int:
+    """Largest number of bytes of Python objects while ``parts`` are made and dropped."""
+    tracemalloc.start()
+    try:
+        for _ in parts:
+            pass
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_decoding_holds_one_bulletin_at_a_time():
+    text = ("12,345," * 50 + "\n") * 1000
+    files = pa.record_batch({"path": [str(i) for i in range(40)], "content": [text.encode()] * 40})
+    grids = [grid for part in bulletins._decoder(["path"], "shift_jis")([files]) for grid in part["grid"]]
+    assert len(grids) == 40 and len(grids[0]) == 1000 and grids[0][0][1].as_py() == "345"
+    assert held_at_most(bulletins._decoder(["path"], "shift_jis")([files])) < 10 * len(text)
