@@ -1,7 +1,7 @@
 """Yearly ZIP archives of bulletins: list and extract their members.
 
 Each archive is one row; opening it is a per-row ``zipfile`` call inside a
-vectorised ``mapInPandas`` step, so archives are spread over tasks as the
+``mapInPandas`` or ``mapInArrow`` step, so archives are spread over tasks as the
 table's partitions are.  An archive that is not a readable ZIP, or whose
 member list cannot be read in full, never stops the others: it yields a
 single row flagged ``ok = false``.
@@ -9,12 +9,12 @@ single row flagged ``ok = false``.
 
 from __future__ import annotations
 
-import io
 import lzma
 import zipfile
 import zlib
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from epispark.session import ship_package
@@ -25,10 +25,11 @@ MEMBER_COLUMNS = ["path", "member", "content", "ok", "error"]
 # Unpacked bytes after which a task hands on its members.
 OUTPUT_BYTES = 1 << 20
 MEMBER_SCHEMA = "path string, member string, content binary, ok boolean, error string"
+MEMBER_TYPES = [pa.string(), pa.string(), pa.binary(), pa.bool_(), pa.string()]
 
 
 def _open(content) -> zipfile.ZipFile:
-    archive = zipfile.ZipFile(io.BytesIO(bytes(content)))
+    archive = zipfile.ZipFile(pa.BufferReader(content))
     archive.infolist()
     return archive
 
@@ -77,18 +78,24 @@ def _extractor(suffix: str, carried: list[str]):
                     NotImplementedError, RuntimeError, zlib.error, lzma.LZMAError):
                 yield path, info.filename, None, False, "member"
 
+    def handed_on(rows, types):
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], MEMBER_COLUMNS + carried)
+
     def extract(batches):
-        rows, size, columns = [], 0, MEMBER_COLUMNS + carried
-        for pdf in batches:
-            for path, blob, *own in zip(pdf["path"], pdf["content"], *[pdf[c] for c in carried]):
-                for row in members(path, blob):
+        for batch in batches:
+            # Archives are read where Arrow holds them, as a copy would take as much memory again.
+            packed = pa.record_batch(batch)
+            types = MEMBER_TYPES + [packed.schema.field(c).type for c in carried]
+            rows, size = [], 0
+            for path, blob, *own in zip(*[packed[c] for c in ["path", "content", *carried]]):
+                for row in members(path, blob.as_buffer()):
                     rows.append((*row, *own))
                     size += len(row[2] or b"")
                     if size >= OUTPUT_BYTES:
-                        yield pd.DataFrame(rows, columns=columns)
+                        yield handed_on(rows, types)
                         rows, size = [], 0
-        if rows:
-            yield pd.DataFrame(rows, columns=columns)
+            if rows:
+                yield handed_on(rows, types)
     return extract
 
 
@@ -102,4 +109,4 @@ def extract_members(archives: DataFrame, suffix: str = ".csv", carried: list[str
     carried = list(carried or [])
     ship_package(archives.sparkSession)
     schema = ", ".join([MEMBER_SCHEMA, *(f"{c} {archives.schema[c].dataType.simpleString()}" for c in carried)])
-    return spread(archives.select("path", "content", *carried)).mapInPandas(_extractor(suffix, carried), schema)
+    return spread(archives.select("path", "content", *carried)).mapInArrow(_extractor(suffix, carried), schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import random
 import re
 import tracemalloc
 import zipfile
@@ -91,3 +92,14 @@ def test_decoding_holds_one_bulletin_at_a_time():
     grids = [grid for part in bulletins._decoder(["path"], "shift_jis")([files]) for grid in part["grid"]]
     assert len(grids) == 40 and len(grids[0]) == 1000 and grids[0][0][1].as_py() == "345"
     assert held_at_most(bulletins._decoder(["path"], "shift_jis")([files])) < 10 * len(text)
+
+
+def test_archives_are_read_without_a_copy():
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for i in range(30):
+            archive.writestr(f"{i}.csv", random.Random(i).randbytes(1 << 20))
+    stored = pa.record_batch({"path": ["a"], "content": [packed.getvalue()]})
+    members = [row for part in archives._extractor(".csv", [])([stored]) for row in part["content"]]
+    assert members[29].as_py() == random.Random(29).randbytes(1 << 20) and len(members) == 30
+    assert held_at_most(archives._extractor(".csv", [])([stored])) < 8 << 20
