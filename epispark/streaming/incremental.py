@@ -21,7 +21,6 @@ it, readers see the rows of the batch that took the path last.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,16 +55,14 @@ def batch_writer(out: str):
             return
         keys = ["path", "modification_time"]
         first = bulletins.join_key_list(batch, _to_take(batch, f"{out}/taken", batch_id), keys, "inner")
-        parsed = parsed_bulletins(first, keys, scan=batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            part = f"batch_id={batch_id}"
-            (bulletin.unpivot(parsed, ["path"]).write.mode("overwrite").partitionBy("year")
-             .parquet(f"{out}/tidy/{part}"))
-            (bulletin.rejected(parsed, ["path"]).write.mode("overwrite")
-             .parquet(f"{out}/quarantine/{part}"))
-            parsed.select(*keys).write.mode("overwrite").parquet(f"{out}/taken/{part}")
-        finally:
-            parsed.unpersist()
+        # Decoded anew for each output, as stored grids of wide bulletins would fill the executors' memory.
+        parsed = parsed_bulletins(first, keys, scan=batch)
+        part = f"batch_id={batch_id}"
+        (bulletin.unpivot(parsed, ["path"]).write.mode("overwrite").partitionBy("year")
+         .parquet(f"{out}/tidy/{part}"))
+        (bulletin.rejected(parsed, ["path"]).write.mode("overwrite")
+         .parquet(f"{out}/quarantine/{part}"))
+        first.select(*keys).write.mode("overwrite").parquet(f"{out}/taken/{part}")
     return write
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import io
 import random
@@ -14,8 +15,9 @@ import pyarrow as pa
 import pytest
 
 from epispark.operators import panels
-from epispark.plans import covariates, features, surveillance
+from epispark.plans import covariates, features, ingest, surveillance
 from epispark.sources import archives, bulletins
+from epispark.streaming import incremental
 from tests.test_plans import plan_text
 
 ROWS = 60
@@ -94,6 +96,37 @@ def test_decoding_holds_one_bulletin_at_a_time():
     assert held_at_most(bulletins._decoder(["path"], "shift_jis")([files])) < 10 * len(text)
 
 
+def test_a_wide_bulletin_is_not_held_whole():
+    text = ("12,345," * 500 + "\n") * 1000
+    files = pa.record_batch({"path": ["a"], "content": [text.encode()]})
+    assert held_at_most(bulletins._decoder(["path"], "shift_jis")([files])) < len(text)
+
+
+def test_files_are_decoded_alike_wherever_they_are_read_in_parts():
+    """Made-up files with characters, line ends and faults around the end of each part that is read."""
+    ends = ["感染\r\n症", "感\r染\n\n", '"感\r\n""染",1\r', '"感,染\r\n']
+    contents = [b"," * n + end.encode("shift_jis") + tail for n in range(8185, 8195) for end in ends for tail in (b"", b"\x8a", b"\x87\x40")]
+    contents += [None, b"", b"\r\n", b"\x8a"]
+    files = pa.record_batch({"path": pa.array(map(str, range(len(contents)))), "content": pa.array(contents, pa.binary())})
+    got = [row for part in bulletins._decoder(["path"], "shift_jis")([files]) for row in part.to_pylist()]
+    assert [row["path"] for row in got] == files["path"].to_pylist()
+    for content, row in zip(contents, got):
+        try:
+            expected = [r for r in csv.reader(io.StringIO(content.decode("shift_jis"), newline="")) if r], None
+        except (AttributeError, UnicodeDecodeError):
+            expected = None, "decode"
+        assert (row["grid"], row["error"]) == expected
+
+
+def test_decoded_bulletins_are_not_kept_between_outputs(spark, small, monkeypatch):
+    def persist(*args):
+        raise AssertionError("decoded bulletins were stored")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    assert not ingest.bulletin_ingest(spark, small).isEmpty()
+    assert not incremental.bulletin_incremental_ingest(spark, small).isEmpty()
+
+
 def test_archives_are_read_without_a_copy():
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
