@@ -11,7 +11,7 @@ import pytest
 from epispark.plans import covariates, features, forecast, ingest, quality, regional, trends
 
 PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
-PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
+PYTHON_NODES = ("MapInPandas", "MapInArrow", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
 
 JOBS = [
     trends.season_peaks, trends.summary_kpis, trends.baseline_comparison,
